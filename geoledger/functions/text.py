@@ -106,3 +106,33 @@ def normalized_username(c: Column | str) -> Column:
 def first_forwarded_address(c: Column | str) -> Column:
     """The text before the first comma, trimmed; null when empty or null."""
     return F.nullif(F.trim(F.split_part(_col(c), F.lit(","), F.lit(1))), F.lit(""))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A UTC wall-clock timestamp_ntz as an instant (timestamp), exactly.
+
+    Event-time operators (watermarks, time windows) need instants; the data
+    set stores UTC wall clock without a zone. The conversion is field
+    arithmetic, so it never depends on the session time zone.
+    """
+    w = _col(c)
+    days = F.datediff(F.to_date(w), F.lit("1970-01-01").cast("date")).cast("bigint")
+    secs = F.hour(w) * 3600 + F.minute(w) * 60
+    micros = (days * 86400 + secs) * 1_000_000 + (F.date_part(F.lit("SECOND"), w) * 1_000_000).cast("bigint")
+    return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(c: Column | str) -> Column:
+    """An instant as UTC wall-clock timestamp_ntz, exactly (inverse of utc_instant)."""
+    m = F.unix_micros(_col(c))
+    days = F.floor(m / MICROS_PER_DAY)
+    rem = m - days * MICROS_PER_DAY
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rem / 3_600_000_000).cast("int"),
+        F.floor((rem % 3_600_000_000) / 60_000_000).cast("int"),
+        ((rem % 60_000_000) / F.lit(1_000_000)).cast("decimal(16,6)"))

@@ -60,3 +60,26 @@ def number_rows(
     cols = [F.col(f"_np_m.{c}") for c in df.columns]
     pos = (F.col(f"_np_o.{offset}") + F.col(f"_np_m.{local}")).cast("int").alias(name)
     return joined.select(*cols, pos)
+
+
+def max_before(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over rows with a smaller ``order``.
+
+    A global running maximum without a single-partition window: rows are
+    range-partitioned on ``order``; each partition computes its running maximum
+    locally, and the maxima of all earlier partitions (a table with one row per
+    partition) are combined in. Rows with equal ``order`` do not see each other.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part, local, carried = "_mb_part", "_mb_local", "_mb_carried"
+    ranged = df.repartitionByRange(n, F.col(order).asc()).withColumn(part, F.spark_partition_id())
+    w = Window.partitionBy(part).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local_df = ranged.withColumn(local, F.max(value).over(w))
+    shared_dir(spark)
+    local_df = local_df.checkpoint(eager=True)
+    part_max = local_df.groupBy(part).agg(F.max(value).alias("_mb_pmax"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carry = part_max.select(part, F.max("_mb_pmax").over(earlier).alias(carried))
+    out = local_df.join(carry, part, "left")
+    return out.select(*df.columns, F.greatest(local, carried).alias(name))

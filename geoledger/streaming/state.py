@@ -1,0 +1,61 @@
+"""Versioned table states written by ``foreachBatch`` micro-batches.
+
+Each micro-batch writes the tables it changed into a folder named for its batch
+id and then appends one row per table to a commit log. A table's current state
+is its latest committed version, else the initial table. A batch id found in
+the log was already applied: a replay after a failure or restart skips it, so
+``foreachBatch``'s at-least-once delivery applies every batch exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTables:
+    """Tables under ``root`` whose versions are recorded in a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial = initial
+        self.log_path = f"{self.root}/commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def current(self) -> dict[str, DataFrame]:
+        """Latest committed state of every table."""
+        tables = dict(self.initial)
+        log = self._log()
+        if log is not None:
+            latest = log.groupBy("table").agg(F.max_by("path", "batch_id").alias("path")).collect()
+            for row in latest:
+                tables[row["table"]] = self.spark.read.parquet(row["path"])
+        return tables
+
+    def commit(self, batch_id: int, changed: dict[str, DataFrame | str]) -> dict[str, DataFrame]:
+        """Write changed tables for a batch, then record them in the log.
+
+        A value may also be the path of a table the batch already wrote.
+        """
+        rows = []
+        for name, df in changed.items():
+            if isinstance(df, str):
+                path = df
+            else:
+                path = f"{self.root}/v{batch_id:08d}/{name}"
+                df.write.mode("overwrite").parquet(path)
+            rows.append((int(batch_id), name, path))
+        self.spark.createDataFrame(rows, "batch_id bigint, table string, path string").write.mode(
+            "append").parquet(self.log_path)
+        return {name: self.spark.read.parquet(p) for _, name, p in rows}
