@@ -478,3 +478,32 @@ def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking declared rules of the access tables and the ledger."""
     t = Tables(spark, data_dir)
     return constraint_violations(t.app_users, t.auth_accounts, t.job_records, t.cached_points)
+
+
+def cascade_delete_run(spark: SparkSession, data_dir: str, projects: DataFrame, users: DataFrame,
+                       out_dir: str | None = None) -> DataFrame:
+    """Remove projects and users with their dependants; write the reduced tables.
+
+    Returns one row per affected row: deleted cache, ledger and account rows,
+    and access events whose user or account reference was nulled.
+    """
+    out_dir = out_dir or new_run_dir(spark, "cascade_delete")
+    t = Tables(spark, data_dir)
+    cache, ledger, accounts, events, affected = cascade_delete(
+        t.cached_points, t.job_records, t.auth_accounts, t.auth_events, projects, users)
+    for name, df in (("cached_points", cache), ("job_records", ledger), ("auth_accounts", accounts),
+                     ("auth_events", events), ("affected", affected)):
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/affected")
+
+
+def upsert_users_accounts_run(spark: SparkSession, data_dir: str, roster: DataFrame,
+                              out_dir: str | None = None) -> DataFrame:
+    """Upsert a staff roster into users and accounts; write both; return the changes."""
+    out_dir = out_dir or new_run_dir(spark, "upsert_users_accounts")
+    t = Tables(spark, data_dir)
+    users, accounts, changes = upsert_users_accounts(t.app_users, t.auth_accounts, roster)
+    users.write.mode("errorifexists").parquet(f"{out_dir}/app_users")
+    accounts.write.mode("errorifexists").parquet(f"{out_dir}/auth_accounts")
+    changes.write.mode("errorifexists").parquet(f"{out_dir}/changes")
+    return spark.read.parquet(f"{out_dir}/changes")

@@ -136,3 +136,16 @@ def spt_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_T
 def core_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
     """Master core runs of a tenant as application records."""
     return core_readback(Tables(spark, data_dir).core_runs, tenant)
+
+
+def extract_sample_recovery(spt: DataFrame) -> DataFrame:
+    """Stated sample recovery of every SPT test (all tenants)."""
+    return spt.select(
+        "clnt_id", "proj_id", "point_id", "top",
+        recovery_mm(F.col("remarks")).alias("recovery_mm"),
+        recovery_pct(F.col("remarks")).alias("recovery_pct"))
+
+
+def extract_sample_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample recovery length and percentage read from SPT remarks."""
+    return extract_sample_recovery(Tables(spark, data_dir).spt_tests)
