@@ -34,6 +34,11 @@ def strip_edges(c: Column | str) -> Column:
     return F.regexp_replace(_col(c).cast("string"), EDGE_SPACE, "")
 
 
+def is_blank(c: Column | str) -> Column:
+    """Whether text is empty or only white space (an anchored match stops early)."""
+    return _col(c).rlike(r"^[\s\p{Z}\x{FEFF}]*$")
+
+
 def clean_text(c: Column | str) -> Column:
     """The value as text, edges trimmed, with an empty result as null."""
     return F.nullif(strip_edges(c), F.lit(""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import strip_edges
+from geoledger.functions.text import is_blank
 from geoledger.operators.positions import max_before
 from geoledger.sources.tables import Tables
 
@@ -22,7 +22,7 @@ def late_body_report(bodies: DataFrame) -> DataFrame:
 
 def duplicate_body_detection(bodies: DataFrame) -> DataFrame:
     """Groups of bodies re-sent with byte-identical content under other arrival numbers."""
-    b = bodies.dropDuplicates(["body_id"]).where(strip_edges("body") != "")
+    b = bodies.dropDuplicates(["body_id"]).where(~is_blank("body"))
     groups = b.groupBy("endpoint", "body").agg(
         F.min("body_id").alias("first_body_id"),
         F.count(F.lit(1)).alias("copies"),

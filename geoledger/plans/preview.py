@@ -27,7 +27,7 @@ from geoledger.plans.sync import (
     strip_order,
     write_table,
 )
-from geoledger.session import new_run_dir
+from geoledger.session import materialize, new_run_dir
 from geoledger.sources.bodies import body_items, parsed_bodies, seed_document_scan
 from geoledger.sources.tables import Tables
 
@@ -56,7 +56,7 @@ def _insert_counts(entity: str, valid_keys: DataFrame, master: DataFrame, keys:
 
 def sync_summary(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT) -> DataFrame:
     """Valid items per entity and how many insert a new master key or update one."""
-    items = body_items(bodies)
+    items = materialize(body_items(bodies))
     pts = cleanse_points(admitted_points(items))
     checked = point_checks(pts, state["site_projects"], state.lookups, tenant)
     valid_pts = checked.where(point_error(checked).isNull())
@@ -80,7 +80,7 @@ def sync_reject_report(bodies: DataFrame, state: FieldState, tenant: str = DEFAU
     malformed = parsed_bodies(bodies).where(F.col("reason").isNotNull()).select(
         F.lit("body").alias("entity"), F.lit(None).cast("string").alias("proj_id"),
         F.lit("malformed body").alias("reason"))
-    items = body_items(bodies)
+    items = materialize(body_items(bodies))
     admitted = admitted_items(items)
     rec_keys = ["body_id", "position"]
     not_admitted_records = items.where(

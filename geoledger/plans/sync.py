@@ -39,7 +39,7 @@ from geoledger.operators.validate import (
     with_geology_error,
     with_spt_error,
 )
-from geoledger.session import new_run_dir
+from geoledger.session import materialize, new_run_dir
 from geoledger.sources.bodies import body_items, body_rejects, seed_document_scan
 from geoledger.sources.tables import Tables
 
@@ -129,10 +129,10 @@ def record_errors(admitted: DataFrame, state: FieldState, tenant: str):
 def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT,
                   now: dt.datetime | None = None) -> SyncResult:
     """New ledger, cache and master states after applying record bodies."""
-    admitted = admitted_items(body_items(bodies))
+    admitted = materialize(admitted_items(body_items(bodies)))
     parents = backfill_parents(admitted, state["cached_points"], state["site_projects"], state["boreholes"], tenant)
     ledger = merge.upsert(state["job_records"], merge.ledger_source(admitted, now), merge.LEDGER_KEY, merge.LEDGER_OWNED)
-    geo, spt, core = record_errors(admitted, state, tenant)
+    geo, spt, core = [materialize(df) for df in record_errors(admitted, state, tenant)]
     ok = F.col("error").isNull()
     result = SyncResult()
     result.states["cached_points"] = cache_with_parents(state["cached_points"], parents)
@@ -200,10 +200,10 @@ def cache_source(points: DataFrame) -> DataFrame:
 
 def apply_points(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT) -> SyncResult:
     """New point cache and master point states after applying point bodies."""
-    items = admitted_points(body_items(bodies))
+    items = materialize(admitted_points(body_items(bodies)))
     clean = cleanse_points(items)
     checked = point_checks(clean, state["site_projects"], state.lookups, tenant)
-    checked = checked.withColumn("error", point_error(checked))
+    checked = materialize(checked.withColumn("error", point_error(checked)))
     known_project = items.join(
         state["site_projects"].where(F.col("clnt_id") == tenant).select("proj_id").distinct(), "proj_id", "left_semi"
     )

@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint a DataFrame that several branches of a job read.
+
+    The rows are written once to the shared checkpoint folder, so later steps
+    neither recompute nor re-parse them, and a lost executor does not reach
+    back past this point.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

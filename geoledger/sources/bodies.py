@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import strip_edges
+from geoledger.functions.text import is_blank
 from geoledger.session import new_run_dir
 from geoledger.sources.tables import Tables
 
@@ -25,7 +25,8 @@ def unique_bodies(bodies: DataFrame, endpoints: list[str]) -> DataFrame:
 
 
 def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """Whether a variant is a JSON object (an empty-struct cast succeeds only then)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def _array_of(v: Column, endpoint: Column) -> Column:
@@ -42,18 +43,20 @@ def parsed_bodies(bodies: DataFrame) -> DataFrame:
     n_items, blank, reason (null for good or blank bodies).
     """
     b = unique_bodies(bodies, list(ITEM_ENDPOINTS))
-    blank = strip_edges("body") == ""
-    v = F.try_parse_json("body")
-    arr = _array_of(v, F.col("endpoint"))
+    # Parse once into a column; later expressions read the column, not the text.
+    b = b.withColumn("_v", F.when(~is_blank("body"), F.try_parse_json("body")))
+    b = b.withColumn("_arr", _array_of(F.col("_v"), F.col("endpoint")))
+    blank = is_blank("body")
+    v = F.col("_v")
     reason = (
         F.when(blank, F.lit(None))
         .when(v.isNull(), F.lit("not_json"))
         .when(~is_object(v), F.lit("not_object"))
-        .when(arr.isNull(), F.lit("missing_array"))
+        .when(F.col("_arr").isNull(), F.lit("missing_array"))
     )
     return b.select(
         "body_id", "endpoint", "received_at", "device_id",
-        F.when(~blank, arr).alias("items"),
+        F.col("_arr").alias("items"),
         blank.alias("blank"),
         reason.alias("reason"),
     ).withColumn("n_items", F.coalesce(F.size("items"), F.lit(0)))
@@ -67,25 +70,18 @@ def body_items(bodies: DataFrame) -> DataFrame:
     """
     p = parsed_bodies(bodies).where(F.col("reason").isNull() & ~F.col("blank"))
     e = p.select("body_id", "endpoint", F.posexplode("items").alias("position", "e"))
-    rec_records = F.try_variant_get("e", "$.record", "variant")
-    rec = (
-        F.when(F.col("endpoint") == "records", F.when(is_object(rec_records), rec_records))
-        .otherwise(F.when(is_object(F.col("e")), F.col("e")))
-    )
-    record_type = F.when(
-        (F.col("endpoint") == "records") & is_object(F.col("e")),
-        F.try_variant_get("e", "$.record_type", "string"),
-    )
-    record_type_json = F.when(
-        (F.col("endpoint") == "records") & is_object(F.col("e")),
-        F.to_json(F.try_variant_get("e", "$.record_type", "variant")),
-    )
+    records = F.col("endpoint") == "records"
+    e = e.withColumn("_obj", is_object(F.col("e"))).withColumn(
+        "_rec", F.when(records & F.col("_obj"), F.try_variant_get("e", "$.record", "variant")))
+    rec = F.when(records, F.when(is_object(F.col("_rec")), F.col("_rec"))).otherwise(
+        F.when(F.col("_obj"), F.col("e")))
+    typed = records & F.col("_obj")
     return e.select(
         "body_id",
         F.col("position").cast("int").alias("position"),
         "endpoint",
-        record_type.alias("record_type"),
-        record_type_json.alias("record_type_json"),
+        F.when(typed, F.try_variant_get("e", "$.record_type", "string")).alias("record_type"),
+        F.when(typed, F.to_json(F.try_variant_get("e", "$.record_type", "variant"))).alias("record_type_json"),
         rec.alias("rec"),
     )
 

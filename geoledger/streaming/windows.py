@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import strip_edges, utc_instant, utc_wall_clock
+from geoledger.functions.text import is_blank, utc_instant, utc_wall_clock
 from geoledger.session import new_run_dir
 from geoledger.sources.bodies import is_object
 from geoledger.sources.tables import Tables
@@ -84,7 +84,7 @@ def body_shape(bodies: DataFrame) -> DataFrame:
            .when(ep == "points", F.try_variant_get(v, "$.points", "array<variant>"))
            .when(ep == "seed", F.when(F.try_variant_get(v, "$.points", "map<string,variant>").isNotNull(),
                                       F.try_variant_get(v, "$.projects", "array<variant>"))))
-    blank = strip_edges("body") == ""
+    blank = is_blank("body")
     bad = ~blank & (v.isNull() | ~is_object(v) | arr.isNull())
     return bodies.withColumn(
         "items", F.when(bad | blank, F.lit(0)).otherwise(F.size(arr)).cast("bigint")).withColumn(
