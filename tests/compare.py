@@ -35,7 +35,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return (2, "nan")
-        return (2, round(f, 6))
+        return (2, float(f"{f:.7g}"))
     if isinstance(v, dt.datetime):
         return (3, v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
