@@ -345,3 +345,36 @@ def ledger_master_drift_job(spark: SparkSession, data_dir: str, tenant: str = DE
     """Geology description and remarks that differ between ledger and master."""
     t = Tables(spark, data_dir)
     return ledger_master_drift(t.job_records, t.geology_intervals, tenant)
+
+
+def spt_blow_check(spt: DataFrame) -> DataFrame:
+    """SPT tests whose N-value differs from the blows of the 300 mm test drive.
+
+    N is the blow count of the last four 75 mm increments (blows 3 to 6). Tests
+    with all four blows recorded and a recorded N-value that differs are listed.
+    """
+    drive = F.col("blow3") + F.col("blow4") + F.col("blow5") + F.col("blow6")
+    return spt.where(F.col("n_value").isNotNull() & drive.isNotNull() & (drive != F.col("n_value"))).select(
+        *POINT, "top", "n_value", drive.cast("int").alias("drive_blows"),
+        (F.col("n_value") - drive).cast("int").alias("difference"))
+
+
+def core_recovery_order(core: DataFrame) -> DataFrame:
+    """Core runs whose recoveries break TCR >= SCR >= RQD or exceed 100 %."""
+    checks = F.array(
+        F.when(F.col("scr") > F.col("tcr"), F.lit("scr_above_tcr")),
+        F.when(F.col("rqd") > F.col("scr"), F.lit("rqd_above_scr")),
+        F.when((F.col("tcr") > 100) | (F.col("scr") > 100) | (F.col("rqd") > 100), F.lit("above_100")))
+    problems = F.filter(checks, lambda x: x.isNotNull())
+    return core.select(*POINT, "top", "base", "tcr", "scr", "rqd", F.array_join(problems, ",").alias("problems")).where(
+        F.col("problems") != "")
+
+
+def spt_blow_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SPT N-values that disagree with their recorded test-drive blows."""
+    return spt_blow_check(Tables(spark, data_dir).spt_tests)
+
+
+def core_recovery_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core runs with inconsistent total, solid and quality recoveries."""
+    return core_recovery_order(Tables(spark, data_dir).core_runs)

@@ -254,3 +254,29 @@ def seed_load_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENA
                                 F.lit(None).cast("string").alias("point_id"), "action")
         .unionByName(q.where(touched).select(F.lit("point").alias("entity"), "proj_id", "point_id", "action"))
     )
+
+
+def flatten_project_points(cache: DataFrame, projects: DataFrame, tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """Every cached point of a tenant project, cleansed, with its cleansed project.
+
+    A project without an id or a name is dropped, but its points stay with null
+    project fields; points without usable ids are dropped.
+    """
+    p = projects.where(F.col("clnt_id") == tenant).dropDuplicates(["proj_id"]).select(
+        F.col("proj_id").alias("_stored"),
+        *[clean_text(c).alias(f"_p_{c}") for c in ["proj_id", "proj_name", "location", "client", "engineer"]])
+    kept = F.col("_p_proj_id").isNotNull() & F.col("_p_proj_name").isNotNull()
+    pts = cache.join(p, cache["proj_id"] == p["_stored"], "inner")
+    out = pts.select(
+        clean_text("proj_id").alias("proj_id"), clean_text("point_id").alias("point_id"),
+        *[F.when(kept, F.col(f"_p_{c}")).alias(c) for c in ["proj_name", "location", "client", "engineer"]],
+        clean_text("type").alias("type"), F.col("hole_depth"),
+        clean_text("location").alias("point_location"),
+        *[clean_text(c).alias(c) for c in ["remarks", "status", "rig", "driller_lookup", "grid"]])
+    return out.where(F.col("proj_id").isNotNull() & F.col("point_id").isNotNull())
+
+
+def flatten_project_points_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """Cached points paired with their master project, both cleansed."""
+    t = Tables(spark, data_dir)
+    return flatten_project_points(t.cached_points, t.site_projects, tenant)
