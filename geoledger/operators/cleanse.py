@@ -194,14 +194,17 @@ def moisture_match_key(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[\s\p{Z}\x{FEFF}]+", " "))
 
 
+def with_moisture(geology: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Cleansed geology rows with ``type_id``, the moisture type their text names."""
+    g = geology.withColumn("_match_key", moisture_match_key(F.col("moisture_text")))
+    keys = moisture_keys(lookups).withColumnRenamed("match_key", "_match_key")
+    return g.join(keys, "_match_key", "left").drop("_match_key")
+
+
 def resolve_moisture(geology: DataFrame, lookups: DataFrame) -> DataFrame:
     """Moisture type id per cleansed geology row, or null when nothing matches."""
-    g = geology.select("body_id", "position", "moisture_text").withColumn(
-        "match_key", moisture_match_key(F.col("moisture_text"))
-    )
-    return g.join(moisture_keys(lookups), "match_key", "left").select(
-        "body_id", "position", "moisture_text", "type_id"
-    )
+    return with_moisture(geology.select("body_id", "position", "moisture_text"), lookups).select(
+        "body_id", "position", "moisture_text", "type_id")
 
 
 # ---------------------------------------------------------------- jobs

@@ -29,7 +29,7 @@ from geoledger.operators.cleanse import (
     member_json,
     member_text,
     present,
-    resolve_moisture,
+    with_moisture,
 )
 from geoledger.operators.readback import DEFAULT_TENANT
 from geoledger.operators.validate import (
@@ -117,10 +117,8 @@ def cache_with_parents(cache: DataFrame, parents: DataFrame) -> DataFrame:
 
 def record_errors(admitted: DataFrame, state: FieldState, tenant: str):
     """Cleansed geology, SPT and core items with their first error."""
-    geo = cleanse_geology(admitted)
+    geo = with_moisture(cleanse_geology(admitted), state.lookups)
     geo = with_geology_error(geo, state["boreholes"], tenant)
-    moist = resolve_moisture(geo, state.lookups).select("body_id", "position", "type_id")
-    geo = geo.join(moist, ["body_id", "position"], "left")
     spt = with_spt_error(cleanse_spt(admitted), state["boreholes"], state.lookups, tenant)
     core = with_core_error(cleanse_core(admitted), state["boreholes"], state.lookups, tenant)
     return geo, spt, core
