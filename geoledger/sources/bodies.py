@@ -20,8 +20,15 @@ ITEM_ENDPOINTS = {"records": "$.records", "points": "$.points"}
 
 
 def unique_bodies(bodies: DataFrame, endpoints: list[str]) -> DataFrame:
-    """Bodies of the given endpoints, each body_id once (repeats are copies)."""
-    return bodies.where(F.col("endpoint").isin(*endpoints)).dropDuplicates(["body_id"])
+    """Bodies of the given endpoints, each body_id once (repeats are copies).
+
+    The deduplication shuffle is hash-partitioned by body id into the session's
+    shuffle partition count, and parsing runs on that partitioning: JSON parsing
+    is the costly step, so it is spread over all partitions rather than over
+    however few a size-based coalescing of a small body log would leave.
+    """
+    n = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bodies.where(F.col("endpoint").isin(*endpoints)).repartition(n, "body_id").dropDuplicates(["body_id"])
 
 
 def is_object(v: Column) -> Column:
