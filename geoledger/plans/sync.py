@@ -124,9 +124,27 @@ def record_errors(admitted: DataFrame, state: FieldState, tenant: str):
     return geo, spt, core
 
 
+ON_ERROR = ("quarantine", "fail")
+
+
+def failing_entities(errors: DataFrame) -> set[str]:
+    """Entities (geology, spt, core) with at least one invalid item."""
+    rows = errors.where(F.col("error").isNotNull()).groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r["entity"] for r in rows}
+
+
 def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT,
-                  now: dt.datetime | None = None) -> SyncResult:
-    """New ledger, cache and master states after applying record bodies."""
+                  now: dt.datetime | None = None, on_error: str = "quarantine") -> SyncResult:
+    """New ledger, cache and master states after applying record bodies.
+
+    ``on_error='quarantine'`` applies every valid item and reports the rest.
+    ``on_error='fail'`` keeps all-or-nothing writes per entity in the order
+    geology, SPT, core: the first entity with an invalid item, and every entity
+    after it, keeps its current master state; the ledger is written regardless.
+    Items of such entities are reported as 'not_applied'.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
     admitted = materialize(admitted_items(body_items(bodies)))
     parents = backfill_parents(admitted, state["cached_points"], state["site_projects"], state["boreholes"], tenant)
     ledger = merge.upsert(state["job_records"], merge.ledger_source(admitted, now), merge.LEDGER_KEY, merge.LEDGER_OWNED)
@@ -135,17 +153,25 @@ def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TE
     result = SyncResult()
     result.states["cached_points"] = cache_with_parents(state["cached_points"], parents)
     result.states["job_records"] = ledger
-    result.states["geology_intervals"] = merge.upsert(
-        state["geology_intervals"], merge.geology_source(geo.where(ok), tenant), merge.GEOLOGY_KEY, merge.GEOLOGY_OWNED)
-    result.states["spt_tests"] = merge.upsert(
-        state["spt_tests"], merge.spt_source(spt.where(ok), tenant), merge.SPT_KEY, merge.SPT_OWNED)
-    result.states["core_runs"] = merge.upsert(
-        state["core_runs"], merge.core_source(core.where(ok), tenant), merge.CORE_KEY, merge.CORE_OWNED)
     errors = (
         geo.select("body_id", "position", "error", F.lit("geology").alias("entity"))
         .unionByName(spt.select("body_id", "position", "error", F.lit("spt").alias("entity")))
         .unionByName(core.select("body_id", "position", "error", F.lit("core").alias("entity")))
     )
+    skipped: list[str] = []
+    if on_error == "fail":
+        failing = failing_entities(errors)
+        order = ["geology", "spt", "core"]
+        first = next((i for i, name in enumerate(order) if name in failing), len(order))
+        skipped = order[first:]
+    plans = [
+        ("geology", "geology_intervals", geo, merge.geology_source, merge.GEOLOGY_KEY, merge.GEOLOGY_OWNED),
+        ("spt", "spt_tests", spt, merge.spt_source, merge.SPT_KEY, merge.SPT_OWNED),
+        ("core", "core_runs", core, merge.core_source, merge.CORE_KEY, merge.CORE_OWNED),
+    ]
+    for entity, table, items, source, key, owned in plans:
+        if entity not in skipped:
+            result.states[table] = merge.upsert(state[table], source(items.where(ok), tenant), key, owned)
     result.quarantine = errors.where(F.col("error").isNotNull()).join(
         admitted.select("body_id", "position", "record_type", "record_id", "proj_id", "point_id"),
         ["body_id", "position"],
@@ -156,11 +182,10 @@ def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TE
     )
     e = errors.select(F.col("body_id").alias("_body_id"), F.col("position").alias("_position"), "error")
     rep = last.join(e, merge.ORDER, "left")
-    outcome = (
-        F.when(F.col("route") == "ledger", F.lit("ledger"))
-        .when(F.col("error").isNull(), F.lit("applied"))
-        .otherwise(F.lit("rejected"))
-    )
+    outcome = F.when(F.col("route") == "ledger", F.lit("ledger"))
+    if skipped:
+        outcome = outcome.when(F.col("route").isin(*skipped), F.lit("not_applied"))
+    outcome = outcome.when(F.col("error").isNull(), F.lit("applied")).otherwise(F.lit("rejected"))
     result.report = rep.select("record_type", "record_id", "proj_id", "point_id", outcome.alias("outcome"), *merge.ORDER)
     return result
 
@@ -251,13 +276,14 @@ def strip_order(df: DataFrame) -> DataFrame:
 
 
 def sync_records_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
-                     out_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+                     out_dir: str | None = None, now: dt.datetime | None = None,
+                     on_error: str = "quarantine") -> DataFrame:
     """Apply every record body; one outcome row per saved record key."""
     out_dir = out_dir or new_run_dir(spark, "sync_records")
     state = FieldState.from_dir(spark, data_dir)
     bodies = Tables(spark, data_dir).sync_bodies.where(F.col("endpoint") == "records")
     write_table(body_rejects(bodies), f"{out_dir}/body_rejects")
-    result = apply_records(bodies, state, tenant, now)
+    result = apply_records(bodies, state, tenant, now, on_error)
     commit(result, out_dir, state)
     return strip_order(result.report)
 

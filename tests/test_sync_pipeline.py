@@ -137,3 +137,23 @@ def test_upsert_is_idempotent_and_ignores_older_items(spark):
     older = source.where(F.col("_body_id") == 2)
     after = merge.upsert(once, older, merge.GEOLOGY_KEY, merge.GEOLOGY_OWNED)
     assert after.where(F.col("top") == 1).first().description == "last"
+
+
+def test_fail_mode_keeps_masters_of_failing_and_later_entities(spark, sf0001, scratch):
+    from geoledger.plans.sync import FieldState, apply_records
+    from geoledger.sources.tables import read_table
+
+    state = FieldState.from_dir(spark, sf0001)
+    recs = read_table(spark, sf0001, "sync_bodies").where(F.col("endpoint") == "records")
+    quarantine = apply_records(recs, state, on_error="quarantine")
+    failing = quarantine.quarantine.select("entity").distinct().collect()
+    assert failing, "the sample bodies hold invalid items"
+    fail = apply_records(recs, state, on_error="fail")
+    order = ["geology", "spt", "core"]
+    first = min(order.index(r.entity) for r in failing)
+    tables = {"geology": "geology_intervals", "spt": "spt_tests", "core": "core_runs"}
+    for entity in order[first:]:
+        assert tables[entity] not in fail.states
+    outcomes = {r.outcome for r in fail.report.where(F.col("record_type").isin(*order[first:])).collect()}
+    assert outcomes == {"not_applied"}
+    assert "job_records" in fail.states
