@@ -84,11 +84,6 @@ def parse_iso_utc(c: Column | str) -> Column:
     return F.when(sign == "", wall).otherwise(wall - shift)
 
 
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """Round a double half up at the given scale (decimal semantics)."""
-    return F.round(_col(c), scale)
-
-
 def alias_value(v: Column, *paths: str) -> Column:
     """First present, non-null raw value among case aliases of a variant member.
 

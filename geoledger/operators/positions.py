@@ -83,3 +83,72 @@ def max_before(df: DataFrame, order: str, value: str, name: str, partitions: int
     carry = part_max.select(part, F.max("_mb_pmax").over(earlier).alias(carried))
     out = local_df.join(carry, part, "left")
     return out.select(*df.columns, F.greatest(local, carried).alias(name))
+
+
+def ranged(df: DataFrame, by: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (group, order) keys, tagged with ``_rg_part``.
+
+    The result is checkpointed: the range bounds come from sampling, and every
+    later scan must see each row in the same partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order)
+    shared_dir(spark)
+    return out.withColumn("_rg_part", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def scan_preceding(df: DataFrame, by: list[str], order: list[Column], specs: list[tuple[str, str, str, bool]]) -> DataFrame:
+    """Running aggregates over the earlier rows of each group, without hot tasks.
+
+    ``df`` comes from :func:`ranged` (it carries ``_rg_part``). Each spec is
+    ``(name, kind, column, inclusive)`` with kind ``max``, ``sum`` or ``prev``
+    (the value of the previous row, null for a group's first row). Rows are
+    ordered by ``order`` within ``by``; the order must be total within a group.
+    Each partition's share of a group is scanned locally, the shares' totals of
+    the earlier partitions are carried in, and the two are combined.
+    """
+    part = "_rg_part"
+    w = Window.partitionBy(part, *by).orderBy(*order)
+    local = df.withColumn("_rg_rn", F.row_number().over(w))
+    summary_aggs = []
+    for name, kind, col, inclusive in specs:
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        if kind == "max":
+            local = local.withColumn(f"_l_{name}", F.max(col).over(frame))
+            summary_aggs.append(F.max(col).alias(f"_s_{name}"))
+        elif kind == "sum":
+            local = local.withColumn(f"_l_{name}", F.sum(col).over(frame))
+            summary_aggs.append(F.sum(col).alias(f"_s_{name}"))
+        elif kind == "prev":
+            local = local.withColumn(f"_l_{name}", F.lag(col).over(w))
+            summary_aggs.append(F.max_by(col, "_rg_rn").alias(f"_s_{name}"))
+        else:
+            raise ValueError(kind)
+    local = local.checkpoint(eager=True)
+    summary = local.groupBy(part, *by).agg(*summary_aggs)
+    earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carried_cols = []
+    for name, kind, _, _ in specs:
+        if kind == "max":
+            carried_cols.append(F.max(f"_s_{name}").over(earlier).alias(f"_c_{name}"))
+        elif kind == "sum":
+            carried_cols.append(F.sum(f"_s_{name}").over(earlier).alias(f"_c_{name}"))
+        else:
+            carried_cols.append(F.lag(f"_s_{name}").over(Window.partitionBy(*by).orderBy(part)).alias(f"_c_{name}"))
+    carry = summary.select(part, *by, *carried_cols).alias("_rg_c")
+    m = local.alias("_rg_m")
+    cond = [F.col(f"_rg_m.{part}") == F.col(f"_rg_c.{part}")] + [
+        F.col(f"_rg_m.{c}").eqNullSafe(F.col(f"_rg_c.{c}")) for c in by]
+    joined = m.join(carry, reduce(lambda a, b: a & b, cond), "left")
+    out = [F.col(f"_rg_m.{c}") for c in df.columns]
+    for name, kind, _, _ in specs:
+        lc, cc = F.col(f"_rg_m._l_{name}"), F.col(f"_rg_c._c_{name}")
+        if kind == "max":
+            out.append(F.greatest(lc, cc).alias(name))
+        elif kind == "sum":
+            out.append(F.when(lc.isNull() & cc.isNull(), F.lit(None)).otherwise(
+                F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0))).alias(name))
+        else:
+            out.append(F.when(F.col("_rg_m._rg_rn") == 1, cc).otherwise(lc).alias(name))
+    return joined.select(*out)

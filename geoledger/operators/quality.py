@@ -10,10 +10,11 @@ map-side aggregation) and join the small results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import alias_value, clean_text, loose_number, strip_edges
+from geoledger.functions.text import alias_value, clean_text, loose_number
+from geoledger.operators.positions import ranged, scan_preceding
 from geoledger.operators.readback import DEFAULT_TENANT
 from geoledger.sources.tables import Tables
 
@@ -59,12 +60,12 @@ def interval_overlaps(geology: DataFrame, bin_m: float = DEPTH_BIN_M) -> DataFra
 def geology_gaps(geology: DataFrame) -> DataFrame:
     """Unlogged ranges between consecutive intervals of each point.
 
-    The window per point is bounded by the borehole's own log: depths are
-    decimal(5,2) metres, so a point holds a bounded number of distinct tops.
+    The deepest base above each interval is a running maximum computed with the
+    skew-safe ranged scan, so a point with a very long log spreads over tasks.
     """
-    iv = geology.select(*POINT, "top", "base").dropDuplicates()
-    w = Window.partitionBy(*POINT).orderBy("top", "base").rowsBetween(Window.unboundedPreceding, -1)
-    deepest = iv.withColumn("prev_base", F.max("base").over(w))
+    order = [F.col("top").asc(), F.col("base").asc()]
+    iv = ranged(geology.select(*POINT, "top", "base").dropDuplicates(), POINT, order)
+    deepest = scan_preceding(iv, POINT, order, [("prev_base", "max", "base", False)])
     gaps = deepest.where(F.col("top") > F.col("prev_base"))
     return gaps.select(
         *POINT, F.col("prev_base").alias("gap_top"), F.col("top").alias("gap_base"),
@@ -77,19 +78,22 @@ def stratum_sequence_merge(geology: DataFrame) -> DataFrame:
 
     An interval continues the current stratum when its legend equals the
     previous interval's legend (both non-null) and its top is not below the
-    deepest base of the run so far; otherwise it starts a new stratum.
+    deepest base of the stratum so far; otherwise it starts a new stratum.
+    Within a run of one legend the stratum's base is the run's running maximum,
+    so the strata follow from four running scans: the previous legend, the run
+    number, the deepest base earlier in the run and the stratum number.
     """
-    iv = geology.select(*POINT, "top", "base", "legend")
-    order = Window.partitionBy(*POINT).orderBy("top", "base")
-    prev = iv.withColumn("_prev_legend", F.lag("legend").over(order))
+    order = [F.col("top").asc(), F.col("base").asc()]
+    iv = geology.select(*POINT, "top", "base", "legend").dropDuplicates([*POINT, "top", "base"])
+    runs = scan_preceding(ranged(iv, POINT, order), POINT, order, [("_prev_legend", "prev", "legend", False)])
     new_run = F.col("legend").isNull() | F.col("_prev_legend").isNull() | (F.col("legend") != F.col("_prev_legend"))
-    runs = prev.withColumn("_run", F.sum(F.when(new_run, 1).otherwise(0)).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    in_run = Window.partitionBy(*POINT, "_run").orderBy("top", "base").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_run_base", F.max("base").over(in_run))
+    runs = runs.withColumn("_new_run", F.when(new_run, 1).otherwise(0))
+    runs = scan_preceding(runs, POINT, order, [("_run", "sum", "_new_run", True)])
+    in_run = [*POINT, "_run"]
+    runs = scan_preceding(runs, in_run, order, [("_run_base", "max", "base", False)])
     starts = F.col("_run_base").isNull() | (F.col("top") > F.col("_run_base"))
-    strata = runs.withColumn("_stratum", F.sum(F.when(starts, 1).otherwise(0)).over(
-        Window.partitionBy(*POINT, "_run").orderBy("top", "base").rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.withColumn("_start", F.when(starts, 1).otherwise(0))
+    strata = scan_preceding(runs, in_run, order, [("_stratum", "sum", "_start", True)])
     return strata.groupBy(*POINT, "_run", "_stratum").agg(
         F.min("top").alias("top"), F.max("base").alias("base"), F.first("legend").alias("legend"),
         F.count(F.lit(1)).alias("intervals"),

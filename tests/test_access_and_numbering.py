@@ -83,3 +83,29 @@ def test_max_before_matches_brute_force(spark):
         want[k] = running
         running = v if running is None else max(running, v)
     assert got == want
+
+
+def test_strata_match_a_sequential_merge(spark, sf001):
+    from geoledger.operators.quality import stratum_sequence_merge
+    from geoledger.sources.tables import read_table
+
+    geo = read_table(spark, sf001, "geology_intervals")
+    got = sorted((r.clnt_id, r.proj_id, r.point_id, float(r.top), float(r.base), r.legend or "", r.intervals)
+                 for r in stratum_sequence_merge(geo).collect())
+    points: dict = {}
+    for r in geo.dropDuplicates(["clnt_id", "proj_id", "point_id", "top", "base"]).collect():
+        points.setdefault((r.clnt_id, r.proj_id, r.point_id), []).append((float(r.top), float(r.base), r.legend))
+    want = []
+    for key, rows in points.items():
+        current = None
+        for top, base, legend in sorted(rows, key=lambda x: (x[0], x[1])):
+            if (current and legend is not None and current[2] is not None and legend == current[2]
+                    and top <= current[1]):
+                current[1] = max(current[1], base)
+                current[3] += 1
+            else:
+                if current:
+                    want.append((*key, current[0], current[1], current[2] or "", current[3]))
+                current = [top, base, legend, 1]
+        want.append((*key, current[0], current[1], current[2] or "", current[3]))
+    assert got == sorted(want)
