@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from geoledger.functions.text import strip_edges
 from geoledger.operators.approx import enclosing_legend
 from geoledger.operators.quality import POINT
+from geoledger.session import materialize
 from geoledger.sources.tables import Tables
 
 # Share of points (refusal model) or rows (legend model) held out for testing, in fifths.
@@ -73,6 +74,7 @@ def refusal_risk_model(spt: DataFrame, geology: DataFrame, boreholes: DataFrame)
         F.floor(F.col("top") / BAND_M).cast("int").alias("band"),
         F.col("n_value").isNull().cast("int").alias("refused"),
         F.when(held_out(*[F.col(c) for c in POINT]), F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    t = materialize(t)
     train = t.where(F.col("split") == "train")
     g = train.agg(F.coalesce(F.avg("refused"), F.lit(0.0)).alias("g")).first()["g"]
     parent_keys: list[str] = []
@@ -110,7 +112,7 @@ def legend_from_description(geology: DataFrame) -> DataFrame:
         F.col("text").isNotNull() & (F.col("text") != ""))
     split = (F.when(F.col("legend").isNull(), F.lit("score"))
              .when(held_out(*[F.col(c) for c in key]), F.lit("test")).otherwise(F.lit("train")))
-    docs = docs.withColumn("split", split).withColumn("tokens", description_tokens(F.col("text")))
+    docs = materialize(docs.withColumn("split", split).withColumn("tokens", description_tokens(F.col("text"))))
     train = docs.where(F.col("split") == "train")
     tok = train.select("legend", F.explode("tokens").alias("token"))
     c_tl = tok.groupBy("token", "legend").agg(F.count(F.lit(1)).alias("c"))
