@@ -15,6 +15,7 @@ bodies applied out of order settle conflicts by body order, never by arrival.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,18 +59,30 @@ def with_order(target: DataFrame) -> DataFrame:
     return target
 
 
-def upsert(target: DataFrame, source: DataFrame, key: list[str], owned: list[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: list[str], owned: list[str],
+           scope: dict[str, str] | None = None) -> DataFrame:
     """New state of ``target`` after merging ``source``, with an ``action`` column.
 
     ``source`` holds the key, the owned columns (already in the target's types)
     and ``_body_id``/``_position``. The result has the target's columns, the two
     order columns and ``action``.
+
+    ``scope`` fixes key columns to one value (a tenant): only target rows in
+    scope are shuffled and joined, on the remaining key columns; rows outside
+    the scope pass through unchanged without a shuffle.
     """
+    scope = scope or {}
     target = with_order(target)
-    last = last_per_key(source, key, owned).withColumn("_in_s", F.lit(True))
-    current = target.dropDuplicates(key).withColumn("_in_t", F.lit(True))
+    jkey = [k for k in key if k not in scope]
+    if scope:
+        in_scope = F.coalesce(reduce(lambda a, b: a & b, [F.col(k) == v for k, v in scope.items()]), F.lit(False))
+        inside, outside = target.where(in_scope), target.where(~in_scope)
+    else:
+        inside, outside = target, None
+    last = last_per_key(source.drop(*scope), jkey, owned).withColumn("_in_s", F.lit(True))
+    current = inside.dropDuplicates(jkey).withColumn("_in_t", F.lit(True))
     t, s = current.alias("t"), last.alias("s")
-    joined = t.join(s, key, "full_outer")
+    joined = t.join(s, jkey, "full_outer")
     newer = F.col("s._in_s") & (
         F.col("t._in_t").isNull()
         | F.col("t._body_id").isNull()
@@ -78,7 +91,9 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], owned: list[str
     )
     out = []
     for c in target.columns:
-        if c in key:
+        if c in scope:
+            out.append(F.lit(scope[c]).cast(target.schema[c].dataType).alias(c))
+        elif c in jkey:
             out.append(F.col(c))
         elif c in owned or c in ORDER:
             out.append(F.when(newer, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
@@ -89,7 +104,10 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], owned: list[str
         .when(F.col("s._in_s").isNull(), F.lit("unchanged"))
         .otherwise(F.lit("update"))
     )
-    return joined.select(*out, action.alias("action"))
+    merged = joined.select(*out, action.alias("action"))
+    if outside is None:
+        return merged
+    return merged.unionByName(outside.withColumn("action", F.lit("unchanged")))
 
 
 def order_of(df: DataFrame) -> list[Column]:

@@ -201,8 +201,9 @@ def bulk_sync(spark: SparkSession, state: FieldState, tenant: str = DEFAULT_TENA
             F.col("hole_depth").try_cast("decimal(6,2)").alias("hole_depth"),
             *[c for c in merge.POINT_OWNED if c != "hole_depth"],
             F.lit(0).cast("bigint").alias("_body_id"), F.lit(0).alias("_position"))
-        new_projects = merge.upsert(state["site_projects"], p_source, merge.PROJECT_KEY, merge.PROJECT_OWNED)
-        new_points = merge.upsert(state["boreholes"], pt_source, merge.POINT_KEY, merge.POINT_OWNED)
+        scope = {"clnt_id": tenant}
+        new_projects = merge.upsert(state["site_projects"], p_source, merge.PROJECT_KEY, merge.PROJECT_OWNED, scope)
+        new_points = merge.upsert(state["boreholes"], pt_source, merge.POINT_KEY, merge.POINT_OWNED, scope)
         write_table(new_projects.drop("action"), f"{out_dir}/site_projects")
         write_table(new_points.drop("action"), f"{out_dir}/boreholes")
         written = True
@@ -235,8 +236,9 @@ def seed_load(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT
         blank_to_null("type").alias("type"),
         F.round("hole_depth", 2).try_cast("decimal(6,2)").alias("hole_depth"),
         blank_to_null("location").alias("location"), *order)
-    new_projects = merge.upsert(state["site_projects"], projects, merge.PROJECT_KEY, merge.PROJECT_OWNED)
-    new_points = merge.upsert(state["boreholes"], points, merge.POINT_KEY, ["type", "hole_depth", "location"])
+    scope = {"clnt_id": tenant}
+    new_projects = merge.upsert(state["site_projects"], projects, merge.PROJECT_KEY, merge.PROJECT_OWNED, scope)
+    new_points = merge.upsert(state["boreholes"], points, merge.POINT_KEY, ["type", "hole_depth", "location"], scope)
     return new_projects, new_points
 
 

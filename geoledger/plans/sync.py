@@ -171,7 +171,7 @@ def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TE
     ]
     for entity, table, items, source, key, owned in plans:
         if entity not in skipped:
-            result.states[table] = merge.upsert(state[table], source(items.where(ok), tenant), key, owned)
+            result.states[table] = merge.upsert(state[table], source(items.where(ok), tenant), key, owned, {"clnt_id": tenant})
     result.quarantine = errors.where(F.col("error").isNotNull()).join(
         admitted.select("body_id", "position", "record_type", "record_id", "proj_id", "point_id"),
         ["body_id", "position"],
@@ -235,7 +235,7 @@ def apply_points(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TEN
         state["cached_points"], cache_source(known_project), ["proj_id", "point_id"], CACHE_COLUMNS[2:])
     valid = checked.where(F.col("error").isNull())
     result.states["boreholes"] = merge.upsert(
-        state["boreholes"], merge.point_source(valid, tenant), merge.POINT_KEY, merge.POINT_OWNED)
+        state["boreholes"], merge.point_source(valid, tenant), merge.POINT_KEY, merge.POINT_OWNED, {"clnt_id": tenant})
     result.quarantine = checked.where(F.col("error").isNotNull()).select(
         "body_id", "position", "proj_id", "point_id", "error", F.lit("point").alias("entity"))
     last = merge.last_per_key(items.select("proj_id", "point_id", *merge.order_of(items)), ["proj_id", "point_id"], [])
@@ -376,5 +376,5 @@ def upsert_projects_job(spark: SparkSession, data_dir: str, tenant: str = DEFAUL
     seeds = seeds.where(clean_text("proj_id").isNotNull())
     clients = t.lookup_entries.where((F.col("lut_name") == "Clients") & (F.col("clnt_id") == tenant))
     source = merge.project_source(seeds, clients, tenant)
-    state = merge.upsert(t.site_projects, source, merge.PROJECT_KEY, merge.PROJECT_OWNED)
+    state = merge.upsert(t.site_projects, source, merge.PROJECT_KEY, merge.PROJECT_OWNED, {"clnt_id": tenant})
     return strip_order(write_table(state, f"{out_dir}/site_projects"))

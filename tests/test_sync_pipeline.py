@@ -157,3 +157,16 @@ def test_fail_mode_keeps_masters_of_failing_and_later_entities(spark, sf0001, sc
     outcomes = {r.outcome for r in fail.report.where(F.col("record_type").isin(*order[first:])).collect()}
     assert outcomes == {"not_applied"}
     assert "job_records" in fail.states
+
+
+def test_scoped_upsert_leaves_other_tenants_alone(spark):
+    target = spark.createDataFrame(
+        [("TN001", "P", "B", "old"), ("TN002", "P", "B", "theirs"), (None, "P", "B", "no tenant")],
+        "clnt_id string, proj_id string, point_id string, type string")
+    source = spark.createDataFrame([("TN001", "P", "B", "new", 1, 0), ("TN001", "P", "C", "added", 1, 1)],
+                                   "clnt_id string, proj_id string, point_id string, type string, "
+                                   "_body_id bigint, _position int")
+    out = {(r.clnt_id, r.point_id): (r.type, r.action) for r in
+           merge.upsert(target, source, merge.POINT_KEY, ["type"], {"clnt_id": "TN001"}).collect()}
+    assert out == {("TN001", "B"): ("new", "update"), ("TN001", "C"): ("added", "insert"),
+                   ("TN002", "B"): ("theirs", "unchanged"), (None, "B"): ("no tenant", "unchanged")}
