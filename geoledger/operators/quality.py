@@ -203,7 +203,7 @@ DEPTH_ALIASES = {
 
 def ledger_depth_records(ledger: DataFrame) -> DataFrame:
     """Ledger geology, SPT and core rows with cleansed ids and depths."""
-    v = F.try_parse_json("payload")
+    v = F.col("_v")
     rt = F.col("record_type")
 
     def pick(i: int) -> Column:
@@ -213,7 +213,8 @@ def ledger_depth_records(ledger: DataFrame) -> DataFrame:
             expr = F.when(rt == name, val) if expr is None else expr.when(rt == name, val)
         return expr
 
-    return ledger.where(rt.isin(*DEPTH_ALIASES)).select(
+    parsed = ledger.where(rt.isin(*DEPTH_ALIASES)).withColumn("_v", F.try_parse_json("payload"))
+    return parsed.select(
         "record_type", "record_id", "updated_at",
         clean_text("proj_id").alias("proj_id"), clean_text("point_id").alias("point_id"),
         pick(0).alias("top"), pick(1).alias("base"),
