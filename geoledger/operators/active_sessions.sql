@@ -1,7 +1,8 @@
 -- Session requests resolved to users while the session is live.
 WITH e AS (SELECT DISTINCT ON (id) * FROM auth_events),
-s AS (SELECT session_id, arg_min(created_at, (created_at, id)) AS started_at, arg_min(account_id, (created_at, id)) AS account_id
+st AS (SELECT session_id, arg_min(struct_pack(t := created_at, a := account_id), (created_at, id)) AS x
       FROM e WHERE event_type = 'login_succeeded' AND session_id IS NOT NULL GROUP BY session_id),
+s AS (SELECT session_id, x.t AS started_at, x.a AS account_id FROM st),
 o AS (SELECT session_id, min(created_at) AS revoked_at FROM e WHERE event_type = 'logout' AND session_id IS NOT NULL GROUP BY session_id),
 live AS (SELECT k.id AS account_id, k.user_id FROM auth_accounts k JOIN app_users u ON u.id = k.user_id
          WHERE k.is_active AND u.is_active),

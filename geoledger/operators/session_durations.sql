@@ -1,7 +1,8 @@
 -- Per user: sessions started, lower-median and longest duration in seconds.
 WITH e AS (SELECT DISTINCT ON (id) * FROM auth_events WHERE session_id IS NOT NULL),
-s AS (SELECT session_id, arg_min(created_at, (created_at, id)) AS st, arg_min(user_id, (created_at, id)) AS user_id
+f AS (SELECT session_id, arg_min(struct_pack(st := created_at, u := user_id), (created_at, id)) AS x
       FROM e WHERE event_type = 'login_succeeded' GROUP BY session_id),
+s AS (SELECT session_id, x.st AS st, x.u AS user_id FROM f),
 l AS (SELECT session_id, max(created_at) AS last FROM e GROUP BY session_id),
 d AS (SELECT s.user_id, CAST(date_diff('second', s.st, least(l.last, s.st + INTERVAL 30 DAY)) AS BIGINT) AS dur
       FROM s JOIN l USING (session_id) WHERE s.user_id IS NOT NULL),
