@@ -32,5 +32,5 @@ def recovery_pct(remarks: Column) -> Column:
     """Stated whole percentage, else length / 450 * 100 rounded half up."""
     text = clean_text(remarks)
     stated = F.nullif(F.regexp_extract(text, RECOVERY_PATTERN, 2), F.lit("")).try_cast("int")
-    computed = F.floor(recovery_mm(remarks) / SAMPLER_DRIVE_MM * 100 + 0.5).cast("int")
+    computed = F.floor(recovery_mm(remarks) / SAMPLER_DRIVE_MM * 100 + 0.5).try_cast("int")
     return F.coalesce(stated, computed)
