@@ -1,7 +1,7 @@
 """Versioned table states written by ``foreachBatch`` micro-batches.
 
-Each micro-batch writes the tables it changed into a folder named for its batch
-id and then appends one row per table to a commit log. A table's current state
+Each micro-batch writes the tables it changed into fresh folders named for its
+batch id and then appends one row per table to a commit log. A table's current state
 is its latest committed version, else the initial table. A batch id found in
 the log was already applied: a replay after a failure or restart skips it, so
 ``foreachBatch``'s at-least-once delivery applies every batch exactly once.
@@ -9,6 +9,8 @@ the log was already applied: a replay after a failure or restart skips it, so
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,14 @@ class VersionedTables:
                 tables[row["table"]] = self.spark.read.parquet(row["path"])
         return tables
 
+    def new_path(self, batch_id: int, name: str) -> str:
+        """A fresh folder for one table of one batch attempt.
+
+        A replayed batch writes new folders; only the commit log decides which
+        folder is current, so a failed attempt's files are never read.
+        """
+        return f"{self.root}/v{batch_id:08d}-{uuid.uuid4().hex[:12]}/{name}"
+
     def commit(self, batch_id: int, changed: dict[str, DataFrame | str]) -> dict[str, DataFrame]:
         """Write changed tables for a batch, then record them in the log.
 
@@ -53,8 +63,8 @@ class VersionedTables:
             if isinstance(df, str):
                 path = df
             else:
-                path = f"{self.root}/v{batch_id:08d}/{name}"
-                df.write.mode("overwrite").parquet(path)
+                path = self.new_path(batch_id, name)
+                df.write.mode("errorifexists").parquet(path)
             rows.append((int(batch_id), name, path))
         self.spark.createDataFrame(rows, "batch_id bigint, table string, path string").write.mode(
             "append").parquet(self.log_path)

@@ -53,8 +53,8 @@ def apply_micro_batch(spark: SparkSession, store: VersionedTables, bodies: DataF
     # Points first: records validate against the points this batch just wrote.
     changed: dict[str, DataFrame | str] = {}
     for name, df in pts.states.items():
-        path = f"{store.root}/v{batch_id:08d}/points_phase/{name}"
-        df.drop("action").write.mode("overwrite").parquet(path)
+        path = store.new_path(batch_id, f"points_phase_{name}")
+        df.drop("action").write.mode("errorifexists").parquet(path)
         changed[name] = path
     points_state = {n: spark.read.parquet(p) for n, p in changed.items()}
     state = FieldState({**state.tables, **points_state}, lookups)
