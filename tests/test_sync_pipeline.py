@@ -170,3 +170,16 @@ def test_scoped_upsert_leaves_other_tenants_alone(spark):
            merge.upsert(target, source, merge.POINT_KEY, ["type"], {"clnt_id": "TN001"}).collect()}
     assert out == {("TN001", "B"): ("new", "update"), ("TN001", "C"): ("added", "insert"),
                    ("TN002", "B"): ("theirs", "unchanged"), (None, "B"): ("no tenant", "unchanged")}
+
+
+def test_new_states_keep_keys_unique(spark, sf001, scratch):
+    from geoledger.plans.sync import upsert_geology_job, upsert_ledger_job, upsert_points_job
+
+    cases = [
+        (upsert_geology_job(spark, sf001, out_dir=f"{scratch}/g"), merge.GEOLOGY_KEY),
+        (upsert_points_job(spark, sf001, out_dir=f"{scratch}/p"), merge.POINT_KEY),
+        (upsert_ledger_job(spark, sf001, out_dir=f"{scratch}/l", now=T0), merge.LEDGER_KEY),
+    ]
+    for state, key in cases:
+        assert state.count() == state.select(*key).distinct().count()
+        assert set(r.action for r in state.select("action").distinct().collect()) <= {"insert", "update", "unchanged"}
