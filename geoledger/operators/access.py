@@ -40,10 +40,6 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["id"])
 
 
-AUDIT_COLUMNS = ["id", "event_type", "account_id", "user_id", "session_id", "login_identifier",
-                 "ip_address", "user_agent", "metadata", "created_at"]
-
-
 def audit_rows(events: DataFrame) -> DataFrame:
     """Captured events with the audit defaults applied."""
     typed = events.where(F.col("event_type").isNotNull() & (F.trim("event_type") != ""))
