@@ -1,4 +1,7 @@
-"""Scalar expressions for loose field input."""
+"""Scalar expressions for loose field input.
+
+The dirty values below (padded text, junk numbers, broken dates, remarks) are made up for the tests.
+"""
 
 from __future__ import annotations
 
