@@ -170,3 +170,11 @@ def test_constraint_violations_and_cascade(spark):
     ev = {r.id: (r.account_id, r.user_id) for r in e2.collect()}
     assert ev == {"e1": (None, None), "e2": ("k2", "u9"), "e3": (None, None)}
     assert c2.count() == 1 and l2.count() == 1 and a2.count() == 1
+
+
+def test_lookup_size_and_sample_size_rules():
+    from geoledger.operators.lookups import effective_k, sample_size
+
+    assert [effective_k(k) for k in (None, 0, -3, "x", 2.5, True, 1, 200, 999, 1000, 5000)] == [
+        200, 200, 200, 200, 200, 200, 1, 200, 999, 1000, 1000]
+    assert [sample_size(n) for n in (None, -1, "7", 7, 100, 101, 3.5)] == [0, 0, 7, 7, 100, 100, 0]
