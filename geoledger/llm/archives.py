@@ -92,12 +92,12 @@ def zip_members(file) -> dict[str, Member]:
     return members
 
 
-def record_bytes(page_id: int, url: str | None, digest: str, size: int, first: int | None, payload: bytes) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, digest: str, size: int, first: int | None, payload: bytes) -> bytes:
     """One WARC record; ``first`` names the record whose payload a revisit repeats."""
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if first is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {size}",
     ]
@@ -116,7 +116,11 @@ def parse_record(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     payload = rest[: int(headers["Content-Length"])]
-    number = lambda name: int(headers[name].rpartition(":")[2].rstrip(">"))
+
+    def number(name: str) -> int | None:
+        digits = headers[name].rpartition(":")[2].rstrip(">")
+        return int(digits) if digits else None
+
     kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"damaged payload in {headers['WARC-Record-ID']}")
@@ -139,7 +143,8 @@ def write_archives(
     The payload is the html in UTF-8. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest id is stored as a response and
     the others refer to it. A null html is an empty payload. Rows that repeat an id
-    with the same html are all responses. A null url leaves out the address. Other
+    with the same html are all responses, and so are rows without an id. A null url leaves out the
+    address. Other
     columns are ignored. A task that is repeated writes new files; only those of
     the successful attempt are returned.
     """

@@ -92,7 +92,7 @@ def near_duplicates(
     ``target_recall`` allows. Links are always verified in double precision.
 
     Vectors that are null, of zero length, or hold null or non-finite components, and
-    vectors without a label, link with nothing. Vectors of another length than most
+    vectors without a label or an id, link with nothing. Vectors of another length than most
     are compared only with their like. Equal vectors under different ids are linked.
     Repeated ids count as one vector. An empty table gives an empty result. Other
     columns are ignored.
@@ -100,7 +100,7 @@ def near_duplicates(
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (
-        rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+        rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
         .withColumn("size", F.size("vector"))
         .dropDuplicates(["vec_id"])
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 # Any odd multipliers with well-mixed bits do; these come from a seeded generator.
 _RNG = np.random.default_rng(20240229)
@@ -22,25 +23,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def powers(count: int) -> np.ndarray:
-    """Powers of the hash base, from 0."""
-    factors = np.full(count, POWER, np.uint64)
-    if count:
-        factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-def word_hashes(data: bytes, spaces: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word; ``spaces`` says which byte values part words."""
-    codes = np.frombuffer(data, np.uint8)
-    gap = np.concatenate([[True], spaces[codes], [True]])
-    edges = np.flatnonzero(gap[1:] != gap[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    place = np.arange(len(codes))
-    place -= np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(codes)]])))
-    values = BYTE_VALUES[codes]
-    values *= powers(int(place.max()) + 1)[place]
-    values[gap[1:-1]] = 0
-    return mixed(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of each word; words are parted by ASCII white space."""
+    words = data.split()
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from geoledger.llm.columns import binary_text, quoted
 from geoledger.llm.hashing import mixed, word_hashes
-from geoledger.llm.shingles import SPACES
 from geoledger.session import new_run_dir
 from geoledger.sources.tables import read_table
 
@@ -164,15 +163,14 @@ class Texts:
 
     def keys(self, numbers: list[int]) -> tuple[list[int], np.ndarray, np.ndarray]:
         gap = b"\0" * self.depth
-        data = np.frombuffer(gap + b"".join(self.clean[n] + gap for n in numbers), np.uint8)
+        data = b"\0" * 7 + b"".join(self.clean[n] + gap for n in numbers)
+        count = len(data) - 7
+        # Each byte with the seven before it, as one number; the latest byte is the highest.
+        keys = np.ndarray(count, "<u8", data, 0, (1,)) & np.uint64((1 << 56) - 1)
+        keys >>= np.uint64(8 * (7 - self.depth))
+        keys <<= np.uint64(8)
+        keys |= np.frombuffer(data, np.uint8)[7:]
         sizes = np.array([len(self.clean[n]) + 1 for n in numbers], np.int64)
-        wide = data.astype(np.uint64)
-        count = len(data) - self.depth
-        keys = wide[self.depth :].copy()
-        for back in range(1, self.depth + 1):
-            keys |= wide[self.depth - back : self.depth - back + count] << np.uint64(
-                8 * (self.depth - back + 1)
-            )
         starts = np.cumsum(sizes) - sizes
         inside = np.ones(count, bool)
         for k in range(1, self.depth):  # the rest of the gap after each end mark
@@ -186,19 +184,24 @@ class Texts:
             total += len(text)
             if total >= size or number == len(self.clean) - 1:
                 counts = np.array([self.words[n] for n in held], np.int64)
-                hashes = word_hashes(b" ".join(self.clean[n] for n in held), SPACES)
+                hashes = word_hashes(b" ".join(self.clean[n] for n in held))
                 yield held, hashes, np.cumsum(counts) - counts
                 held, total = [], 0
 
 
+def coded(blocks: Iterator[tuple]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of each block, the number and value of their distinct keys, and text starts."""
+    for numbers, keys, starts in blocks:
+        codes, distinct = pd.factorize(keys)
+        yield numbers, codes.astype(np.int32), distinct, starts
+
+
 def counted(blocks: Iterator[tuple], learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a chunk in order, and how often they occur in texts to learn from."""
     parts = []
-    for numbers, keys, starts in blocks:
-        sizes = np.diff(np.append(starts, len(keys)))
-        codes, distinct = pd.factorize(keys)
-        weights = np.repeat(learned[numbers], sizes)
-        parts.append((distinct, np.bincount(codes, weights, len(distinct))))
+    for numbers, codes, distinct, starts in coded(blocks):
+        kept = np.repeat(learned[numbers], np.diff(np.append(starts, len(codes))))
+        parts.append((distinct, np.bincount(codes[kept], minlength=len(distinct))))
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint32)
     keys, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
@@ -286,12 +289,12 @@ def text_likelihood(
 
     def list_contexts(table: pa.Table) -> pa.Table:
         texts = Texts(table.column("body").to_pylist(), depth)
-        keys, counts = counted(texts.blocks(), table.column("learned").to_numpy().astype(float))
+        keys, counts = counted(texts.blocks(), table.column("learned").to_numpy())
         return dealt(table.column("chunk")[0].as_py(), keys, counts, parts, latest)
 
     def list_words(table: pa.Table) -> pa.Table:
         texts = Texts(table.column("body").to_pylist(), depth)
-        keys, counts = counted(texts.word_blocks(), table.column("learned").to_numpy().astype(float))
+        keys, counts = counted(texts.word_blocks(), table.column("learned").to_numpy())
         return dealt(table.column("chunk")[0].as_py(), keys, counts, parts, 0)
 
     folder = new_run_dir(spark, "contexts")
@@ -331,19 +334,19 @@ def text_likelihood(
     )
     ends = rows.where("learned").count()
 
-    def looked_up(blocks: Iterator[tuple], table: pa.Table, kind: type, shift: int, texts: int, value):
-        """Sum ``value`` of the answers over the keys of each text."""
-        table = table.sort_by("part")
-        answer = np.concatenate([np.frombuffer(a, kind) for a in table.column("answer").to_pylist()])
-        blocks = list(blocks)
-        keys = np.unique(np.concatenate([pd.unique(b[1]) for b in blocks])) if blocks else np.zeros(0, np.uint64)
+    def looked_up(blocks: Iterator[tuple], table: pa.Table, kind: type, shift: int, texts: int, *values):
+        """Sum each of ``values`` of the answers over the keys of each text."""
+        answer = np.concatenate([np.frombuffer(a, kind) for a in table.sort_by("part").column("answer").to_pylist()])
+        blocks = list(coded(blocks))
+        keys = np.unique(np.concatenate([b[2] for b in blocks])) if blocks else np.zeros(0, np.uint64)
         by_key = np.empty(len(keys), kind)
         by_key[in_parts(keys, parts, shift)[0]] = answer
-        by_key, sums = value(by_key), np.zeros(texts)
-        for numbers, found, starts in blocks:
-            codes, distinct = pd.factorize(found)
-            values = by_key[np.searchsorted(keys, distinct)][codes]
-            sums[numbers] = np.diff(np.append(np.concatenate([[0.0], np.cumsum(values)])[starts], values.sum()))
+        sums = np.zeros((len(values), texts))
+        for numbers, codes, distinct, starts in blocks:
+            found = by_key[np.searchsorted(keys, distinct)]
+            for row, value in zip(sums, values, strict=True):
+                running = np.append(0.0, np.cumsum(value(found)[codes]))
+                row[numbers] = np.diff(running[np.append(starts, len(codes))])
         return sums
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
@@ -354,9 +357,11 @@ def text_likelihood(
         tokens = sum(word_rows.column("tokens").to_pylist()) + ends
         types = sum(word_rows.column("types").to_pylist()) + (ends > 0)
         scale = math.log10(tokens + 0.5 * (types + 1))
-        chances = looked_up(texts.blocks(), byte_rows, np.float32, latest, size, lambda v: v.astype(float))
-        known = looked_up(texts.word_blocks(), word_rows, np.uint32, 0, size, lambda v: (v > 0).astype(float))
-        base = looked_up(texts.word_blocks(), word_rows, np.uint32, 0, size, lambda v: np.log10(v + 0.5) - scale)
+        (chances,) = looked_up(texts.blocks(), byte_rows, np.float32, latest, size, np.float64)
+        known, base = looked_up(
+            texts.word_blocks(), word_rows, np.uint32, 0, size,
+            lambda n: (n > 0).astype(float), lambda n: np.log10(n + 0.5) - scale,
+        )
         lengths = np.array([len(t) + 1 for t in texts.clean])
         return pa.table(
             {

@@ -348,8 +348,9 @@ def without_repeats(
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     number, mark, data = (free_name([*keep, body, into], n) for n in ("id", "mark", "bytes"))
     raw = F.coalesce(binary_text(docs, text), F.lit(b""))
+    known = F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.lit(0))
     rows = docs.select(
-        F.col(quoted(id_column)).cast("bigint").alias("id"), F.xxhash64(raw).alias("mark"), raw.alias("body")
+        known.alias("id"), F.xxhash64(raw).alias("mark"), raw.alias("body")
     )
     long = rows.where(F.octet_length("body") >= length)
     found = repeated_starts(long, length=length)
@@ -361,7 +362,7 @@ def without_repeats(
     spans = spans.withColumnRenamed("found_", found_name)
     full = docs.select(
         *map(quoted, keep),
-        F.col(quoted(id_column)).cast("bigint").alias(number),
+        known.alias(number),
         F.xxhash64(raw).alias(mark),
         raw.alias(data),
     )

@@ -23,13 +23,10 @@ from geoledger.llm.hashing import lower_ascii, mixed, word_hashes
 from geoledger.session import materialize, new_run_dir
 from geoledger.sources.tables import read_table
 
-# White space: tab to carriage return, and space.
-SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted hashes of the distinct word sequences of a text; short texts are one sequence."""
-    hashes = word_hashes(lower_ascii(text), SPACES)
+    hashes = word_hashes(lower_ascii(text))
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
