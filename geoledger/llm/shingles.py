@@ -83,7 +83,7 @@ def similar_documents(
     percent: int = 80,
     keys: int = 20,
     per_key: int = 3,
-    block: int = 256,
+    block: int = 1024,
     fragment: int = 4096,
     seed: int = 5,
 ) -> DataFrame:
