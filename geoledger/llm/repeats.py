@@ -210,13 +210,24 @@ def runs(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def repeated_starts(
-    rows: DataFrame, *, length: int, gram: int = 64, piece_bytes: int = 1 << 21, sort_windows: int = 400_000
+    docs: DataFrame,
+    number: str,
+    mark: str,
+    data: str,
+    *,
+    length: int,
+    gram: int = 64,
+    piece_bytes: int = 1 << 21,
+    sort_windows: int = 400_000,
 ) -> DataFrame:
     """Runs of repeated windows: ``id``, ``mark``, ``first`` and ``last`` start.
 
-    ``rows`` holds ``id``, ``mark`` (a hash that tells rows with one id apart) and the
-    bytes of the text in ``body``.
+    ``number``, ``mark`` (a hash that tells rows with one id apart) and ``data`` (the bytes
+    of the text) name columns of ``docs``. Its other columns are carried along, so that
+    Spark shuffles the texts once for this step and the caller's own join.
     """
+    rows = docs.select(F.col(number).alias("id"), F.col(mark).alias("mark"), F.col(data).alias("body"))
+    rows = rows.where(F.octet_length("body") >= length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,7 +260,7 @@ def repeated_starts(
     place = "first bigint, last bigint, anchor bigint"
     folder = new_run_dir(rows.sparkSession, "segments")
     rows.mapInArrow(cut, f"id bigint, mark bigint, {place}, key bigint, content bigint").write.parquet(folder)
-    found = rows.sparkSession.read.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
 
     texts = found.groupBy("key", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "mark", "first", "last", "anchor")).alias("at")
@@ -260,17 +271,20 @@ def repeated_starts(
     # Anchors with several texts: one example of each text is compared with the others.
     mixed_keys = texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     open_ = texts.join(mixed_keys, "key").select("at.*", "key", (F.col("times") == 1).alias("single"))
-    wanted = open_.groupBy("id", "mark").agg(
-        F.collect_list(F.struct("first", "last", "anchor", "key", "single")).alias("wanted")
+    places = free_name(docs.columns, "places")
+    wanted = (
+        open_.groupBy("id", "mark")
+        .agg(F.collect_list(F.struct("first", "last", "anchor", "key", "single")).alias(places))
+        .select(F.col("id").alias(number), F.col("mark").alias(mark), places)
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("id", "mark", "body", "wanted"))
-            for number, mark, body, places in zip(*columns, strict=True):
-                for p in places:
-                    p |= {"id": number, "mark": mark, "body": body[p["first"] : p["last"] + length]}
-                yield pa.RecordBatch.from_pylist(places, schema=PIECES)
+            columns = (batch.column(c).to_pylist() for c in (number, mark, data, places))
+            for row, tag, body, cuts in zip(*columns, strict=True):
+                for p in cuts:
+                    p |= {"id": row, "mark": tag, "body": body[p["first"] : p["last"] + length]}
+                yield pa.RecordBatch.from_pylist(cuts, schema=PIECES)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_keys(batches, sort_windows):
@@ -285,7 +299,7 @@ def repeated_starts(
             taken = taken.append_column("first", pa.array(start + first[text]))
             yield from taken.append_column("last", pa.array(last + first[text])).to_batches()
 
-    pieces = rows.join(wanted, ["id", "mark"]).mapInArrow(
+    pieces = docs.join(wanted, [number, mark]).mapInArrow(
         fetch, f"id bigint, mark bigint, {place}, key bigint, single boolean, body binary"
     )
     edges = (
@@ -349,29 +363,22 @@ def without_repeats(
     number, mark, data = (free_name([*keep, body, into], n) for n in ("id", "mark", "bytes"))
     raw = F.coalesce(binary_text(docs, text), F.lit(b""))
     known = F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.lit(0))
-    rows = docs.select(
-        known.alias("id"), F.xxhash64(raw).alias("mark"), raw.alias("body")
-    )
-    long = rows.where(F.octet_length("body") >= length)
-    found = repeated_starts(long, length=length)
-    spans = found.groupBy("id", "mark").agg(
-        F.array_sort(F.collect_set(F.struct("first", "last"))).alias("found")
-    )
-    spans = spans.select(F.col("id").alias(number), F.col("mark").alias(mark), F.col("found").alias("found_"))
-    found_name = free_name([*keep, body, into, number, mark, data], "found")
-    spans = spans.withColumnRenamed("found_", found_name)
     full = docs.select(
-        *map(quoted, keep),
-        known.alias(number),
-        F.xxhash64(raw).alias(mark),
-        raw.alias(data),
+        *map(quoted, keep), known.alias(number), F.xxhash64(raw).alias(mark), raw.alias(data)
+    )
+    found = repeated_starts(full, number, mark, data, length=length)
+    runs = free_name([*full.columns, body, into], "runs")
+    spans = (
+        found.groupBy("id", "mark")
+        .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias(runs))
+        .select(F.col("id").alias(number), F.col("mark").alias(mark), runs)
     )
-    joined = full.join(spans, [number, mark], "left").select(*map(quoted, keep), data, found_name)
+    joined = full.join(spans, [number, mark], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest, cuts = [], []
-            for value, starts in zip(*(batch.column(c).to_pylist() for c in (data, found_name)), strict=True):
+            for value, starts in zip(*(batch.column(c).to_pylist() for c in (data, runs)), strict=True):
                 spans: list[dict] = []
                 for run in starts or ():
                     if spans and run["first"] <= spans[-1]["end"]:
