@@ -8,7 +8,7 @@ so every expression stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Leading or trailing white space: ASCII white space, every Unicode separator
@@ -19,8 +19,11 @@ EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
 # hex, NaN and Infinity do not match.
 DECIMAL_LITERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# ISO-8601 date-time ending in a numeric UTC offset such as +02:00 or -0530.
-OFFSET_SUFFIX = r"^.*[T ]\d{1,2}:\d{2}(:\d{2}(\.\d*)?)?([+-])(\d{2}):?(\d{2})$"
+# ISO-8601 date-time ending in a numeric UTC offset such as +02:00, -0530 or +05.
+OFFSET_SUFFIX = r"^.*[T ]\d{2}:\d{2}(:\d{2}(\.\d*)?)?([+-])(\d{2}):?(\d{2})?$"
+
+# An ISO-8601 date, or date-time with an optional zone.
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d*)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 
 MAX_INT = 2147483647
 
@@ -47,7 +50,17 @@ def clean_text(c: Column | str) -> Column:
 def loose_number(c: Column | str) -> Column:
     """A finite double from a JSON number or numeric text, else null."""
     s = strip_edges(c)
-    return F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_LITERAL) & (F.abs(number) < float("inf")), number)
+
+
+def loose_json(c: Column | str) -> Column:
+    """JSON text as a variant, null if it is not JSON; of repeated members the last one counts.
+
+    Spark takes the rule for repeated members from the session, so it is set there.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(_col(c))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -78,10 +91,10 @@ def parse_iso_utc(c: Column | str) -> Column:
     wall = s.try_cast("timestamp_ntz")
     sign = F.regexp_extract(s, OFFSET_SUFFIX, 3)
     hours = F.regexp_extract(s, OFFSET_SUFFIX, 4).try_cast("int")
-    minutes = F.regexp_extract(s, OFFSET_SUFFIX, 5).try_cast("int")
+    minutes = F.coalesce(F.regexp_extract(s, OFFSET_SUFFIX, 5).try_cast("int"), F.lit(0))
     factor = F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
     shift = F.make_dt_interval(F.lit(0), hours * factor, minutes * factor, F.lit(0))
-    return F.when(sign == "", wall).otherwise(wall - shift)
+    return F.when(s.rlike(ISO_SHAPE), F.when(sign == "", wall).otherwise(wall - shift))
 
 
 def alias_value(v: Column, *paths: str) -> Column:

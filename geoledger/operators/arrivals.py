@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import is_blank
 from geoledger.operators.positions import max_before
 from geoledger.sources.tables import Tables
 
@@ -22,14 +21,17 @@ def late_body_report(bodies: DataFrame) -> DataFrame:
 
 def duplicate_body_detection(bodies: DataFrame) -> DataFrame:
     """Groups of bodies re-sent with byte-identical content under other arrival numbers."""
-    b = bodies.dropDuplicates(["body_id"]).where(~is_blank("body"))
-    groups = b.groupBy("endpoint", "body").agg(
+    # A digest and the length stand for the text, which is then never shuffled.
+    b = bodies.where(F.col("body") != "").select(
+        "body_id", "endpoint", "device_id", "received_at",
+        F.sha2("body", 256).alias("digest"), F.octet_length("body").alias("size"))
+    groups = b.dropDuplicates(["body_id"]).groupBy("endpoint", "digest", "size").agg(
         F.min("body_id").alias("first_body_id"),
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("device_id").alias("devices"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"))
-    return groups.where(F.col("copies") >= 2).drop("body")
+    return groups.where(F.col("copies") >= 2).drop("digest", "size")
 
 
 def late_body_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

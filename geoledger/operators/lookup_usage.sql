@@ -9,10 +9,11 @@ WITH used AS (
 codes AS (
     SELECT DISTINCT CASE lut_name WHEN 'LUT_HoleType' THEN 'type' WHEN 'LUT_HoleStatus' THEN 'status'
                     WHEN 'Rig' THEN 'rig' WHEN 'DrillerLookup' THEN 'driller_lookup' WHEN 'Grids' THEN 'grid' END field,
-           CASE WHEN lut_name IN ('Rig', 'DrillerLookup', 'Grids') THEN clnt_id END scope, value
+           CASE WHEN lut_name IN ('Rig', 'DrillerLookup', 'Grids') THEN clnt_id END scope,
+           lut_name IN ('Rig', 'DrillerLookup', 'Grids') AS per_tenant, value
     FROM lookup_entries WHERE value IS NOT NULL
 )
 SELECT c.clnt_id, c.field, c.value, c.uses,
        EXISTS (SELECT 1 FROM codes k WHERE k.field = c.field AND k.value = c.value
-               AND (k.scope IS NULL OR k.scope = c.clnt_id)) AS known
+               AND (NOT k.per_tenant OR k.scope = c.clnt_id)) AS known
 FROM counts c

@@ -137,12 +137,13 @@ def lookup_usage(boreholes: DataFrame, lookups: DataFrame) -> DataFrame:
     codes = lookups.where(F.col("value").isNotNull()).select(
         lut_field[F.col("lut_name")].alias("field"),
         F.when(per_tenant, F.col("clnt_id")).alias("scope"),
+        per_tenant.alias("per_tenant"),
         F.col("value"),
     ).where(F.col("field").isNotNull()).distinct().withColumn("known", F.lit(True)).alias("k")
     c = counts.alias("c")
     cond = (
         (F.col("c.field") == F.col("k.field")) & (F.col("c.value") == F.col("k.value"))
-        & (F.col("k.scope").isNull() | (F.col("k.scope") == F.col("c.clnt_id")))
+        & (~F.col("k.per_tenant") | (F.col("k.scope") == F.col("c.clnt_id")))
     )
     j = c.join(codes, cond, "left")
     return j.select("c.clnt_id", "c.field", "c.value", "c.uses",

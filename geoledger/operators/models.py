@@ -28,8 +28,6 @@ from geoledger.sources.tables import Tables
 
 # Share of points (refusal model) or rows (legend model) held out for testing, in fifths.
 HOLDOUT_BUCKETS = 5
-# Pseudo-count of the shrinkage towards the parent cell.
-SHRINK = 20.0
 # Laplace smoothing of token counts.
 ALPHA = 1.0
 BAND_M = 5
@@ -42,28 +40,14 @@ def held_out(*cols: Column) -> Column:
 
 # Refinement levels of the refusal model, coarse to fine.
 REFUSAL_LEVELS = [["legend_key"], ["hole_type", "legend_key"], ["hole_type", "legend_key", "band"]]
-# One-sided 1% point of the standard normal, for the homogeneity test.
-Z_99 = 2.326
-
-
-def heterogeneous(chi2: float, dof: int) -> bool:
-    """Whether cell rates differ from their parents beyond chance (1% level).
-
-    Uses the Wilson-Hilferty normal approximation of the chi-square tail.
-    """
-    if dof <= 0 or chi2 <= 0:
-        return False
-    a = 2.0 / (9.0 * dof)
-    z = ((chi2 / dof) ** (1.0 / 3.0) - (1.0 - a)) / math.sqrt(a)
-    return z > Z_99
 
 
 def refusal_risk_model(spt: DataFrame, geology: DataFrame, boreholes: DataFrame) -> DataFrame:
     """Every SPT test with its split and the estimated chance of refusal.
 
-    Each level refines its parent's rate only where a chi-square test on the
-    training cells shows that the finer cells really differ; otherwise the level
-    keeps the parent's rate, so a feature without signal adds no noise.
+    Each level of finer cells starts from its parent's rate and moves away from it as
+    far as the cell's own tests support. How strongly the parent holds is estimated
+    from how much the training cells differ, so a feature without signal adds little noise.
     """
     tests = enclosing_legend(spt, geology)
     types = boreholes.dropDuplicates(POINT).select(*POINT, F.upper(F.trim("type")).alias("hole_type"))
@@ -84,16 +68,18 @@ def refusal_risk_model(spt: DataFrame, geology: DataFrame, boreholes: DataFrame)
         cells = cells.join(parent, parent_keys, "left") if parent is not None else cells
         pp = F.coalesce(F.col("_p"), F.lit(g)) if parent is not None else F.lit(g)
         cells = cells.withColumn("_pp", pp)
-        var = F.col("n") * F.col("_pp") * (1 - F.col("_pp"))
-        # The chi-square approximation needs at least 5 expected refusals and non-refusals.
-        tested = cells.where((F.col("n") * F.col("_pp") >= 5) & (F.col("n") * (1 - F.col("_pp")) >= 5))
-        stat = tested.agg(
-            F.sum((F.col("r") - F.col("n") * F.col("_pp")) ** 2 / var).alias("chi2"),
-            F.count(F.lit(1)).alias("cells"),
-            F.countDistinct(*parent_keys).alias("parents") if parent_keys else F.lit(1).alias("parents"),
+        noise = F.col("_pp") * (1 - F.col("_pp"))
+        gap = F.col("r") / F.col("n") - F.col("_pp")
+        stat = cells.agg(
+            F.sum(F.col("n") * gap * gap).alias("seen"), F.sum(noise).alias("chance"),
+            F.sqrt(F.sum(2 * noise * noise)).alias("error"), F.sum("n").alias("tests"),
         ).first()
-        refine = heterogeneous(stat["chi2"] or 0.0, int(stat["cells"]) - int(stat["parents"]))
-        rate = (F.col("r") + SHRINK * F.col("_pp")) / (F.col("n") + SHRINK) if refine else F.col("_pp")
+        # How much cells differ beyond chance decides how far each one leaves its parent. The
+        # estimate is a cautious one, two standard errors below the mean, and never negative.
+        beyond = (stat["seen"] or 0.0) - (stat["chance"] or 0.0) - 2 * (stat["error"] or 0.0)
+        spread = max(beyond / (stat["tests"] or 1), 0.0)
+        pull = spread * F.col("n") / (spread * F.col("n") + F.greatest(noise, F.lit(1e-9)))
+        rate = F.col("_pp") + pull * gap
         parent = cells.select(*keys, rate.alias("_p"))
         parent_keys = keys
     scored = t.join(parent, parent_keys, "left")
@@ -106,10 +92,13 @@ def description_tokens(text: Column) -> Column:
 
 
 def legend_from_description(geology: DataFrame) -> DataFrame:
-    """A suggested legend and confidence for every described geology interval."""
+    """A suggested legend and confidence for every geology interval with a description.
+
+    A blank description gives no hint, so it gets the most frequent legend with confidence 0.
+    """
     key = [*POINT, "top", "base"]
     docs = geology.select(*key, "legend", F.lower(strip_edges("description")).alias("text")).where(
-        F.col("text").isNotNull() & (F.col("text") != ""))
+        F.col("text").isNotNull())
     split = (F.when(F.col("legend").isNull(), F.lit("score"))
              .when(held_out(*[F.col(c) for c in key]), F.lit("test")).otherwise(F.lit("train")))
     docs = materialize(docs.withColumn("split", split).withColumn("tokens", description_tokens(F.col("text"))))

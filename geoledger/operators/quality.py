@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import alias_value, clean_text, loose_number
+from geoledger.functions.text import alias_value, clean_text, loose_json, loose_number
 from geoledger.operators.positions import ranged, scan_preceding
 from geoledger.operators.readback import DEFAULT_TENANT
 from geoledger.sources.tables import Tables
@@ -213,7 +213,7 @@ def ledger_depth_records(ledger: DataFrame) -> DataFrame:
             expr = F.when(rt == name, val) if expr is None else expr.when(rt == name, val)
         return expr
 
-    parsed = ledger.where(rt.isin(*DEPTH_ALIASES)).withColumn("_v", F.try_parse_json("payload"))
+    parsed = ledger.where(rt.isin(*DEPTH_ALIASES)).withColumn("_v", loose_json("payload"))
     return parsed.select(
         "record_type", "record_id", "updated_at",
         clean_text("proj_id").alias("proj_id"), clean_text("point_id").alias("point_id"),

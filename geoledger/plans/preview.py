@@ -194,6 +194,10 @@ def bulk_sync(spark: SparkSession, state: FieldState, tenant: str = DEFAULT_TENA
     written = False
     if not dry_run and point_counts["invalid"] == 0:
         out_dir = out_dir or new_run_dir(spark, "bulk_sync")
+        # A client that the tenant does not know is written as null.
+        clients = state.lookups.where((F.col("lut_name") == "Clients") & (F.col("clnt_id") == tenant)).select("value")
+        src = with_flag(src, clients, [(F.col("client"), "value")], "_client_ok").withColumn(
+            "client", F.when(F.col("_client_ok"), F.col("client")))
         p_source = src.select(F.lit(tenant).alias("clnt_id"), "proj_id", *[clean_text(c).alias(c) for c in merge.PROJECT_OWNED],
                               F.lit(0).cast("bigint").alias("_body_id"), F.lit(0).alias("_position"))
         pt_source = checked.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import is_blank
+from geoledger.functions.text import is_blank, loose_json
 from geoledger.session import new_run_dir
 from geoledger.sources.tables import Tables
 
@@ -51,7 +51,7 @@ def parsed_bodies(bodies: DataFrame) -> DataFrame:
     """
     b = unique_bodies(bodies, list(ITEM_ENDPOINTS))
     # Parse once into a column; later expressions read the column, not the text.
-    b = b.withColumn("_v", F.when(~is_blank("body"), F.try_parse_json("body")))
+    b = b.withColumn("_v", F.when(~is_blank("body"), loose_json("body")))
     b = b.withColumn("_arr", _array_of(F.col("_v"), F.col("endpoint")))
     blank = is_blank("body")
     v = F.col("_v")
@@ -131,7 +131,7 @@ def _number_only(v: Column, path: str) -> Column:
 
 def seed_documents(bodies: DataFrame) -> DataFrame:
     """Seed bodies that parse with a projects array and a points object."""
-    v = F.try_parse_json("body")
+    v = loose_json("body")
     docs = unique_bodies(bodies, ["seed"]).select(
         "body_id",
         F.try_variant_get(v, "$.projects", "array<variant>").alias("projects"),

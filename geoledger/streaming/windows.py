@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.text import is_blank, utc_instant, utc_wall_clock
+from geoledger.functions.text import is_blank, loose_json, utc_instant, utc_wall_clock
 from geoledger.session import new_run_dir
 from geoledger.sources.bodies import is_object
 from geoledger.sources.tables import Tables
@@ -78,7 +78,7 @@ def failed_login_bursts(spark: SparkSession, data_dir: str, work_dir: str, sourc
 
 def body_shape(bodies: DataFrame) -> DataFrame:
     """Per body: its array item count and whether it is malformed (blank is not)."""
-    v = F.try_parse_json("body")
+    v = loose_json("body")
     ep = F.col("endpoint")
     arr = (F.when(ep == "records", F.try_variant_get(v, "$.records", "array<variant>"))
            .when(ep == "points", F.try_variant_get(v, "$.points", "array<variant>"))
