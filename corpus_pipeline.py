@@ -16,9 +16,12 @@ from geoledger.llm.language import identify_language, language_model
 from geoledger.llm.packing import byte_tokens, pack_sequences
 from geoledger.llm.repeats import without_repeats
 from geoledger.llm.shingles import similar_documents
-from geoledger.session import new_run_dir
+from geoledger.session import materialize, new_run_dir
 from geoledger.sources.tables import read_table
 
+# Ids of dropped documents are sent to all tasks up to this number, and joined by a shuffle beyond.
+BROADCAST_IDS = 2_000_000
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or no language likelier than not."""
@@ -36,8 +39,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     own = F.xxhash64(*map(quoted, docs.columns)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     numbered = docs.withColumn(row, F.coalesce(F.col("doc_id").cast("bigint"), own))
     groups = similar_documents(numbered.select(row, "text"), id_column=row)
-    first = groups.where(F.col(row) == F.col("component_id")).select(row)
-    return numbered.join(first, row, "left_semi").dropDuplicates([row]).drop(row)
+    others = materialize(groups.where(F.col(row) != F.col("component_id")).select(row).distinct())
+    if others.count() <= BROADCAST_IDS:
+        others = F.broadcast(others)
+    kept = numbered.join(others, row, "left_anti")
+    if not groups.groupBy(row).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([row])
+    return kept.drop(row)
 
 
 def repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

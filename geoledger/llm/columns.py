@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -33,15 +33,26 @@ def appended(df: DataFrame, keep: list[str], name: str, kind: str) -> StructType
     return StructType([df.schema[c] for c in keep] + [StructField(name, added)])
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, so that a task holds few Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself in this run and needs no more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def groups_of_batches(
     batches: Iterator[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.Table]:
-    """Join consecutive batches until the column holds ``max_bytes``."""
+    """Deal rows into tables whose column holds about ``max_bytes``, or 1,000 rows if that is more."""
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in slices(batches):
         held.append(batch)
         size += batch.column(column).nbytes
         if size >= max_bytes:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm.columns import appended, binary_text, free_name, quoted
+from geoledger.llm.columns import appended, binary_text, free_name, quoted, slices
 from geoledger.llm.hashing import BYTE_VALUES, POWER, mixed
 from geoledger.session import new_run_dir
 from geoledger.sources.tables import read_table
@@ -154,7 +154,7 @@ def verified(data: np.ndarray, one: np.ndarray, two: np.ndarray, length: int) ->
     follows = np.isin(pair - len(data) - 1, pair)
     good = data[one + length - 1] == data[two + length - 1]
     full = np.flatnonzero(~follows)
-    for part in np.array_split(full, len(full) // 20_000 + 1):
+    for part in np.array_split(full, len(full) // 5_000 + 1):
         reach = np.arange(length)
         good[part] = (data[one[part, None] + reach] == data[two[part, None] + reach]).all(1)
     order = np.argsort(one - two, kind="stable")
@@ -230,7 +230,7 @@ def repeated_starts(
     rows = rows.where(F.octet_length("body") >= length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             held: list[bytes] = []
             where: list[tuple[int, int]] = []
             size = 0
@@ -279,7 +279,7 @@ def repeated_starts(
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = (batch.column(c).to_pylist() for c in (number, mark, data, places))
             for row, tag, body, cuts in zip(*columns, strict=True):
                 for p in cuts:
@@ -376,7 +376,7 @@ def without_repeats(
     joined = full.join(spans, [number, mark], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rest, cuts = [], []
             for value, starts in zip(*(batch.column(c).to_pylist() for c in (data, runs)), strict=True):
                 spans: list[dict] = []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm.columns import binary_text, free_name, quoted
+from geoledger.llm.columns import binary_text, free_name, quoted, remove_folder, slices
 from geoledger.llm.components import EDGES, connected_components, forest
 from geoledger.llm.hashing import lower_ascii, mixed, word_hashes
 from geoledger.session import materialize, new_run_dir
@@ -106,7 +106,7 @@ def similar_documents(
     orders = rng.integers(1, 1 << 32, (keys * per_key, 2), dtype=np.uint32) | np.uint32(1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, marks, found, stored = [], [], [], []
             for value in batch.column("body").to_pylist():
                 shingles = shingle_set(value, words)
@@ -205,13 +205,16 @@ def similar_documents(
     )
     components = connected_components(edges)
     component = F.coalesce("component", "node", "id")
-    return (
+    grouped = (
         sets.select("id", *same)
-        .join(materialize(first.join(components, "node", "left")), same, "left")
+        .join(first.join(components, "node", "left"), same, "left")
         .select(
             F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component.alias("component_id")
         )
     )
+    result = materialize(grouped)
+    remove_folder(docs.sparkSession, folder)
+    return result
 
 
 def edge_batch(parts: list[np.ndarray]) -> pa.RecordBatch:

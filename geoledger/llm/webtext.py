@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoledger.llm.columns import slices
 from geoledger.llm.decontaminate import suffix_order
 from geoledger.sources.tables import read_table
 
@@ -154,7 +155,7 @@ def main_text(
     marked = F.col("html").rlike(r"(?i)<(article|main)[\s/>]")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = []
             for html in batch.column("html").to_pylist():
                 blocks = text_blocks(html)
