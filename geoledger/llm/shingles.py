@@ -6,6 +6,9 @@ documents that share a key are compared. For that, the global order is cut into
 fragments. In each fragment the shingles that pairs have in common are counted on
 their own, and the counts are summed per pair, so that memory stays bounded however
 long the documents are. Only links that join groups leave a task, never all pairs.
+
+Large groups are compared in blocks. Most groups of near copies are one component after
+that; only documents that are still apart from the rest then meet their whole group.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.llm.columns import binary_text, free_name, quoted, remove_folder, slices
@@ -74,6 +77,62 @@ def common_shingles(sets: list[np.ndarray], others: list[np.ndarray], fragment:
     return total
 
 
+def block_meetings(members: DataFrame) -> DataFrame:
+    """Deal each group of ``members`` (key, node, blocks) to blocks that are compared within.
+
+    A group of several blocks is dealt twice, in independent ways, so that a group of
+    near copies becomes one component although only a few of its pairs are compared.
+    """
+    first, again = (
+        F.xxhash64("key", F.lit(way), F.pmod(F.xxhash64("node", "key", F.lit(way)), "blocks")) for way in (0, 1)
+    )
+    ways = F.when(F.col("blocks") > 1, F.array(first, again)).otherwise(F.array(first))
+    return members.select(
+        F.explode(ways).alias("meeting"), "node", F.lit(False).alias("second"), F.lit(True).alias("inner")
+    )
+
+
+def still_apart(members: DataFrame, components: DataFrame, block: int) -> DataFrame:
+    """Members of groups of several blocks that are not yet one component.
+
+    ``outside`` marks those that are not in the largest component of their group;
+    ``parts`` is the number of blocks that these fill.
+    """
+    labelled = (
+        members.where("blocks > 1")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    largest = (
+        labelled.groupBy("key", "component")
+        .agg(F.count("*").alias("share"))
+        .groupBy("key")
+        .agg(F.max(F.struct("share", "component")).alias("main"), F.sum("share").alias("total"))
+        .where("total > main.share")
+        .select("key", "main.component", F.ceil((F.col("total") - F.col("main.share")) / block).alias("parts"))
+        .withColumnRenamed("component", "main")
+    )
+    return labelled.join(largest, "key").select(
+        "key", "node", "blocks", "parts", (F.col("component") != F.col("main")).alias("outside")
+    )
+
+
+def guest_meetings(apart: DataFrame) -> DataFrame:
+    """Let every member that is outside the largest component meet its whole group."""
+
+    def up_to(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    seat, part = (F.pmod(F.xxhash64("node"), F.col(c)) for c in ("blocks", "parts"))
+    hosts = apart.select("key", "node", seat.alias("seat"), up_to("parts").alias("part"), F.lit(False).alias("second"))
+    guests = apart.where("outside").select(
+        "key", "node", up_to("blocks").alias("seat"), part.alias("part"), F.lit(True).alias("second")
+    )
+    return hosts.unionByName(guests).select(
+        F.xxhash64("key", "seat", "part").alias("meeting"), "node", "second", F.lit(False).alias("inner")
+    )
+
+
 def similar_documents(
     docs: DataFrame,
     *,
@@ -128,8 +187,8 @@ def similar_documents(
     folder = new_run_dir(docs.sparkSession, "shingles")
     docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"), binary_text(docs, text).alias("body")).mapInArrow(
         read, "id bigint, size bigint, mark bigint, keys array<bigint>, shingles binary"
-    ).write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
+    ).write.parquet(f"{folder}/sets")
+    sets = docs.sparkSession.read.parquet(f"{folder}/sets")
 
     # Documents with equal sets are one node from here on.
     same = ["size", "mark"]
@@ -140,31 +199,17 @@ def similar_documents(
         .agg(F.min("id").alias("node"))
     )
     # Of keys shared by the very same documents, one is enough.
-    members = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
+    same_members = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
     groups = (
         entries.groupBy("key")
-        .agg(F.count("*").alias("count"), members.alias("members"))
+        .agg(F.count("*").alias("count"), same_members.alias("members"))
         .where("count > 1")
         .groupBy("count", "members")
         .agg(F.min("key").alias("key"))
         .select("key", F.ceil(F.col("count") / block).alias("blocks"))
     )
-    parts = entries.select("key", "node").join(groups, "key")
-    # Large groups are cut into blocks, and every two blocks meet once.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    parts = parts.withColumn("own", own).select(
-        "key",
-        "node",
-        "own",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"),
-    )
-    parts = parts.select(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-        "node",
-        (F.col("own") > F.col("other")).alias("second"),
-        (F.col("own") == F.col("other")).alias("inner"),
-    )
-    needed = parts.join(sets.select(F.col("id").alias("node"), "shingles"), "node")
+    entries.select("key", "node").join(groups, "key").write.parquet(f"{folder}/groups")
+    members = docs.sparkSession.read.parquet(f"{folder}/groups")
 
     def compare(rows: list[tuple[int, bool, bool, bytes]]) -> np.ndarray:
         ids = np.array([r[0] for r in rows])
@@ -197,13 +242,20 @@ def similar_documents(
         if held:
             yield edge_batch([compare(held)])
 
-    edges = (
-        needed.repartition("meeting")
-        .sortWithinPartitions("meeting")
-        .select("meeting", "node", "second", "inner", "shingles")
-        .mapInArrow(link, EDGES)
-    )
-    components = connected_components(edges)
+    def meet(parts: DataFrame) -> DataFrame:
+        return (
+            parts.join(sets.select(F.col("id").alias("node"), "shingles"), "node")
+            .repartition("meeting")
+            .sortWithinPartitions("meeting")
+            .select("meeting", "node", "second", "inner", "shingles")
+            .mapInArrow(link, EDGES)
+        )
+
+    components = connected_components(meet(block_meetings(members)))
+    apart = materialize(still_apart(members, components, block))
+    if not apart.isEmpty():
+        known = components.withColumnRenamed("component", "lower")
+        components = connected_components(meet(guest_meetings(apart)).unionByName(known))
     component = F.coalesce("component", "node", "id")
     grouped = (
         sets.select("id", *same)

@@ -64,6 +64,23 @@ def test_similar_documents_match_all_pairs(documents, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_large_groups_of_near_copies_lose_no_link(documents):
+    rng = random.Random(11)
+    base = words(rng, 300, 10_000).split()
+
+    def changed(*places: int) -> str:
+        return " ".join(f"{w}-new" if i in places else w for i, w in enumerate(base))
+
+    # 60 near copies; a chain leads from them to versions too far from most of them.
+    rows = [(i, changed(i)) for i in range(60)]
+    rows += [(100 + n, changed(*range(100, 100 + 10 * n, 10))) for n in range(1, 15)]
+    rows += [(200, words(rng, 300, 10_000))]
+    sets = {i: shingles(t) for i, t in rows}
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = similar_documents(documents(rows), block=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == components(sets, links)
+
+
 def test_repeated_passages_match_every_window(documents):
     rows = [(i, t, "x", "x", "x", "x", "x") for i, t in corpus()]
     seen = defaultdict(int)
