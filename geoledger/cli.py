@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     spark-submit geoledger/cli.py merged_history /data/field /data/out/history
+    spark-submit geoledger/cli.py merged_history /data/field /data/out/bh7 --tenant TN002 --point P-12 BH-7
 
 The session comes from ``spark-submit`` (or a local default), so cluster
 settings stay with the caller. Jobs that write table states also use the
@@ -12,6 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +53,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, for example merged_history")
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     parser.add_argument("out_dir", help="new folder for the result")
+    parser.add_argument("--tenant", help="tenant whose rows the job reads")
+    parser.add_argument("--project", dest="proj_id", help="read one project only")
+    parser.add_argument("--point", nargs=2, metavar=("PROJECT", "POINT"), help="read one point only")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; known: {', '.join(sorted(available))}")
+    job = available[args.job]
+    options = {k: v for k in ("tenant", "proj_id", "point") if (v := getattr(args, k)) is not None}
+    if unknown := options.keys() - signature(job).parameters.keys():
+        parser.error(f"{args.job} has no option for {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"geoledger-{args.job}").getOrCreate()
-    available[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
+    job(spark, args.data_dir, **options).write.mode("errorifexists").parquet(args.out_dir)
     return 0
 
 

@@ -89,16 +89,19 @@ def resolve_login_identity(events: DataFrame, accounts: DataFrame, users: DataFr
 
 
 def session_starts(events: DataFrame) -> DataFrame:
-    """Per session: start (earliest successful login), its account and user, revocation."""
-    ev = unique_events(events).where(F.col("session_id").isNotNull())
-    ok = ev.where(F.col("event_type") == "login_succeeded").groupBy("session_id").agg(
-        F.min_by(F.struct("created_at", "account_id", "user_id"), F.struct("created_at", "id")).alias("s"))
-    out = ev.where(F.col("event_type") == "logout").groupBy("session_id").agg(
-        F.min("created_at").alias("revoked_at"))
-    return ok.select(
+    """Per session: start (earliest successful login), its account and user, revocation, last event.
+
+    Only minima and maxima are taken, which repeated events cannot change.
+    """
+    et = F.col("event_type")
+    start = F.struct("created_at", "id", "account_id", "user_id")
+    sessions = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.min(F.when(et == "login_succeeded", start)).alias("s"),
+        F.min(F.when(et == "logout", F.col("created_at"))).alias("revoked_at"),
+        F.max("created_at").alias("last"))
+    return sessions.where(F.col("s").isNotNull()).select(
         "session_id", F.col("s.created_at").alias("started_at"), F.col("s.account_id").alias("account_id"),
-        F.col("s.user_id").alias("start_user_id"),
-    ).join(out, "session_id", "left")
+        F.col("s.user_id").alias("start_user_id"), "revoked_at", "last")
 
 
 def active_sessions(events: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -129,16 +132,17 @@ def _null(t: str) -> Column:
 
 
 def account_state(events: DataFrame) -> DataFrame:
+    """Last login of each account and its failures since; only counted failures need unique ids."""
     ev = events.where(F.col("account_id").isNotNull())
-    last_ok = ev.where(F.col("event_type") == "login_succeeded").groupBy("account_id").agg(
-        F.max_by(F.struct("created_at", "id"), F.struct("created_at", "id")).alias("ok"))
-    fails = ev.where(F.col("event_type") == "login_failed").select("account_id", "created_at", "id")
-    accounts = ev.select("account_id").distinct()
-    f = fails.join(last_ok, "account_id", "left")
+    accounts = ev.groupBy("account_id").agg(
+        F.max(F.when(F.col("event_type") == "login_succeeded", F.struct("created_at", "id"))).alias("ok"))
+    fails = unique_events(
+        ev.where(F.col("event_type") == "login_failed").select("account_id", "created_at", "id"))
+    f = fails.join(accounts, "account_id")
     after = F.col("ok").isNull() | (F.struct("created_at", "id") > F.col("ok"))
     fc = f.where(after).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("failed_count"), F.max("created_at").alias("last_failed_at"))
-    j = accounts.join(last_ok, "account_id", "left").join(fc, "account_id", "left")
+    j = accounts.join(fc, "account_id", "left")
     ts = events.schema["created_at"].dataType.simpleString()
     return j.select(
         F.lit("account").alias("kind"), F.col("account_id").alias("subject"),
@@ -165,8 +169,7 @@ def session_state(events: DataFrame) -> DataFrame:
 
 def access_state(events: DataFrame) -> DataFrame:
     """Current account and session state folded from the whole event log."""
-    ev = unique_events(events)
-    return account_state(ev).unionByName(session_state(ev))
+    return account_state(events).unionByName(session_state(events))
 
 
 def daily_login_activity(events: DataFrame) -> DataFrame:
@@ -207,8 +210,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest node id of each node's component in a node-to-key graph.
 
     Labels propagate node -> key -> node, each step a grouped minimum that Spark
-    aggregates partially, until no label changes. Each round is checkpointed to
-    the shared folder to keep the lineage short.
+    aggregates partially, until no label changes. After each step a node also takes
+    the label of its own label, so the rounds grow with the logarithm of the longest
+    chain. Each round is checkpointed to the shared folder to keep the lineage short.
     """
     shared_dir(nodes.sparkSession)
     labels = nodes.select("id", F.col("id").alias("label"))
@@ -219,10 +223,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "id", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
             (F.col("nlabel") < F.col("label")).alias("_changed"))
         new = new.checkpoint(eager=True)
-        changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")
-        if changed == 0:
+        if new.where(F.col("_changed")).isEmpty():
             return labels
+        above = labels.select(F.col("id").alias("label"), F.col("label").alias("above"))
+        labels = labels.join(above, "label", "left").select("id", F.coalesce("above", "label").alias("label"))
 
 
 def identity_clusters(users: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -234,12 +239,8 @@ def identity_clusters(users: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def session_durations(events: DataFrame) -> DataFrame:
     """Per user: sessions started, lower-median and longest duration in seconds."""
-    ev = unique_events(events).where(F.col("session_id").isNotNull())
-    starts = ev.where(F.col("event_type") == "login_succeeded").groupBy("session_id").agg(
-        F.min_by(F.struct("created_at", "user_id"), F.struct("created_at", "id")).alias("s"))
-    ends = ev.groupBy("session_id").agg(F.max("created_at").alias("last"))
-    s = starts.join(ends, "session_id").select(
-        "session_id", F.col("s.user_id").alias("user_id"), F.col("s.created_at").alias("start"), "last")
+    s = session_starts(events).select(
+        "session_id", F.col("start_user_id").alias("user_id"), F.col("started_at").alias("start"), "last")
     cap = F.col("start") + F.expr(f"INTERVAL {SESSION_DAYS} DAYS")
     end = F.least("last", cap)
     dur = s.where(F.col("user_id").isNotNull()).select(
@@ -253,16 +254,22 @@ def session_durations(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- integrity
 
-def _dupes(df: DataFrame, value: Column, table: str, rule: str, key: Column) -> DataFrame:
-    rows = df.select(value.alias("_v"), key.alias("row_key")).where(F.col("_v").isNotNull())
-    dup = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return rows.join(dup.select("_v"), "_v").select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "row_key")
+def _repeated(df: DataFrame, table: str, key: Column, unique: dict[str, Column]) -> DataFrame:
+    """Rows that share a value declared unique; all rules of a table are counted together."""
+    values = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), v.alias("value")) for rule, v in unique.items()]))
+    rows = df.select(key.alias("row_key"), values.alias("v")).select("row_key", "v.*").where(F.col("value").isNotNull())
+    many = rows.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
+    return rows.join(many, ["rule", "value"]).select(F.lit(table).alias("table_name"), "rule", "row_key")
 
 
-def _nulls(df: DataFrame, col: str, table: str, key: Column) -> DataFrame:
-    return df.where(F.col(col).isNull()).select(
-        F.lit(table).alias("table_name"), F.lit(f"{table}.{col} not null").alias("rule"), key.alias("row_key"))
+def _broken(df: DataFrame, table: str, key: Column, checks: dict[str, Column]) -> DataFrame:
+    """Rows for which a rule's condition of breach holds, found in one pass."""
+    rules = F.explode(F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in checks.items()])))
+    return df.select(F.lit(table).alias("table_name"), rules.alias("rule"), key.alias("row_key"))
+
+
+def _null_checks(table: str, columns: list[str]) -> dict[str, Column]:
+    return {f"{table}.{c} not null": F.col(c).isNull() for c in columns}
 
 
 USER_NOT_NULL = ["employee_code", "login_username", "full_name", "initials", "role_title", "app_role",
@@ -271,29 +278,28 @@ USER_NOT_NULL = ["employee_code", "login_username", "full_name", "initials", "ro
 
 def constraint_violations(users: DataFrame, accounts: DataFrame, ledger: DataFrame, cache: DataFrame) -> DataFrame:
     """Rows breaking the declared key, unique, not-null, check and reference rules."""
-    uk = F.col("id")
+    uk, role = F.col("id"), F.col("app_role")
+    lk = F.concat_ws(":", "record_type", "record_id")
     parts = [
-        _dupes(users, F.col("id"), "app_users", "app_users.id primary key", uk),
-        _dupes(users, F.col("employee_code"), "app_users", "app_users.employee_code unique", uk),
-        _dupes(users, F.col("email"), "app_users", "app_users.email unique", uk),
-        _dupes(users, F.lower("login_username"), "app_users", "app_users.lower(login_username) unique", uk),
-        users.where(F.col("app_role").isNotNull() & ~F.col("app_role").isin(*APP_ROLES)).select(
-            F.lit("app_users").alias("table_name"), F.lit("app_users.app_role check").alias("rule"),
-            uk.alias("row_key")),
-        _dupes(accounts, F.col("id"), "auth_accounts", "auth_accounts.id primary key", uk),
-        _dupes(accounts, F.col("user_id"), "auth_accounts", "auth_accounts.user_id unique", uk),
-        _dupes(accounts, F.col("login_email"), "auth_accounts", "auth_accounts.login_email unique", uk),
-        _nulls(accounts, "user_id", "auth_accounts", uk),
-        _nulls(accounts, "login_email", "auth_accounts", uk),
+        _repeated(users, "app_users", uk, {
+            "app_users.id primary key": F.col("id"),
+            "app_users.employee_code unique": F.col("employee_code"),
+            "app_users.email unique": F.col("email"),
+            "app_users.lower(login_username) unique": F.lower("login_username")}),
+        _broken(users, "app_users", uk, {
+            "app_users.app_role check": role.isNotNull() & ~role.isin(*APP_ROLES),
+            **_null_checks("app_users", USER_NOT_NULL)}),
+        _repeated(accounts, "auth_accounts", uk, {
+            "auth_accounts.id primary key": F.col("id"),
+            "auth_accounts.user_id unique": F.col("user_id"),
+            "auth_accounts.login_email unique": F.col("login_email")}),
+        _broken(accounts, "auth_accounts", uk, _null_checks("auth_accounts", ["user_id", "login_email"])),
         accounts.where(F.col("user_id").isNotNull()).join(
             users.select(F.col("id").alias("user_id")), "user_id", "left_anti").select(
             F.lit("auth_accounts").alias("table_name"),
             F.lit("auth_accounts.user_id references app_users.id").alias("rule"), uk.alias("row_key")),
-    ] + [_nulls(users, c, "app_users", uk) for c in USER_NOT_NULL]
-    lk = F.concat_ws(":", "record_type", "record_id")
-    parts += [
-        _dupes(ledger, F.struct("record_type", "record_id"), "job_records",
-               "job_records.(record_type, record_id) primary key", lk),
+        _repeated(ledger, "job_records", lk, {
+            "job_records.(record_type, record_id) primary key": F.struct("record_type", "record_id")}),
         ledger.where(F.col("proj_id").isNotNull()).join(
             cache.select("proj_id").distinct(), "proj_id", "left_anti").select(
             F.lit("job_records").alias("table_name"),

@@ -191,9 +191,10 @@ def list_projects_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_
     return list_projects(Tables(spark, data_dir).site_projects, tenant)
 
 
-def list_points_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
-    """Every project's master points in sort order."""
-    return list_points(Tables(spark, data_dir).boreholes, tenant)
+def list_points_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
+                    proj_id: str | None = None) -> DataFrame:
+    """The master points of every project, or of one, in sort order."""
+    return list_points(Tables(spark, data_dir).boreholes, tenant, proj_id)
 
 
 def hole_types_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,16 @@ DEFAULT_TENANT = "TN001"
 DEFAULT_INCREMENT_MM = 75
 
 
+def of_point(df: DataFrame, point: tuple[str, str] | None) -> DataFrame:
+    """Rows of one (proj_id, point_id), or all rows without one."""
+    if point is None:
+        return df
+    return df.where((F.col("proj_id") == point[0]) & (F.col("point_id") == point[1]))
+
+
 def tenant_rows(df: DataFrame, tenant: str, point: tuple[str, str] | None = None) -> DataFrame:
     """Rows of one tenant, optionally of one (proj_id, point_id)."""
-    out = df.where(F.col("clnt_id") == tenant)
-    if point is not None:
-        out = out.where((F.col("proj_id") == point[0]) & (F.col("point_id") == point[1]))
-    return out
+    return of_point(df.where(F.col("clnt_id") == tenant), point)
 
 
 def record_id(prefix: str, *depths: str) -> Column:
@@ -123,19 +127,22 @@ def core_readback(core: DataFrame, tenant: str = DEFAULT_TENANT, point=None) ->
     )
 
 
-def geology_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
-    """Master geology intervals of a tenant as application records."""
-    return geology_readback(Tables(spark, data_dir).geology_intervals, tenant)
+def geology_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
+                         point: tuple[str, str] | None = None) -> DataFrame:
+    """Master geology intervals of a tenant, or of one of its points, as application records."""
+    return geology_readback(Tables(spark, data_dir).geology_intervals, tenant, point)
 
 
-def spt_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
-    """Master SPT tests of a tenant with blow and penetration arrays and recovery."""
-    return spt_readback(Tables(spark, data_dir).spt_tests, tenant)
+def spt_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
+                     point: tuple[str, str] | None = None) -> DataFrame:
+    """Master SPT tests of a tenant or point with blow and penetration arrays and recovery."""
+    return spt_readback(Tables(spark, data_dir).spt_tests, tenant, point)
 
 
-def core_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
-    """Master core runs of a tenant as application records."""
-    return core_readback(Tables(spark, data_dir).core_runs, tenant)
+def core_readback_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
+                      point: tuple[str, str] | None = None) -> DataFrame:
+    """Master core runs of a tenant, or of one of its points, as application records."""
+    return core_readback(Tables(spark, data_dir).core_runs, tenant, point)
 
 
 def extract_sample_recovery(spt: DataFrame) -> DataFrame:

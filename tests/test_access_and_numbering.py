@@ -109,3 +109,15 @@ def test_strata_match_a_sequential_merge(spark, sf001):
                 current = [top, base, legend, 1]
         want.append((*key, current[0], current[1], current[2] or "", current[3]))
     assert got == sorted(want)
+
+
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    size, rounds = 200, []
+    nodes = spark.range(1, size + 1)
+    edges = nodes.select("id", F.explode(F.array("id", F.col("id") + 1)).alias("key"))
+    frame = type(nodes)
+    saved = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: rounds.append(1) or saved(self, eager))
+    found = access.connected_components(edges, nodes)
+    assert [r.label for r in found.collect()] == [1] * size
+    assert len(rounds) < 15

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from geoledger.cli import jobs, main
+from geoledger.operators.history import merged_history_job
 
 
 def test_every_job_has_a_name():
@@ -17,3 +18,13 @@ def test_main_writes_the_result(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() > 0
     with pytest.raises(SystemExit):
         main(["no_such_job", sf0001, f"{scratch}/other"])
+
+
+def test_main_reads_one_point(spark, sf0001, scratch):
+    whole = merged_history_job(spark, sf0001)
+    one = whole.orderBy("proj_id", "point_id").first()
+    main(["merged_history", sf0001, f"{scratch}/point", "--tenant", "TN001", "--point", one.proj_id, one.point_id])
+    want = whole.where((whole.proj_id == one.proj_id) & (whole.point_id == one.point_id))
+    assert sorted(map(repr, spark.read.parquet(f"{scratch}/point").collect())) == sorted(map(repr, want.collect()))
+    with pytest.raises(SystemExit):
+        main(["hole_types", sf0001, f"{scratch}/other", "--tenant", "TN001"])
