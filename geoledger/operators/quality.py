@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.functions.text import alias_value, clean_text, loose_json, loose_number
-from geoledger.operators.positions import ranged, scan_preceding
+from geoledger.operators.positions import number_rows, ranged, scan_preceding
 from geoledger.operators.readback import DEFAULT_TENANT
 from geoledger.sources.tables import Tables
 
@@ -383,3 +383,81 @@ def spt_blow_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_recovery_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core runs with inconsistent total, solid and quality recoveries."""
     return core_recovery_order(Tables(spark, data_dir).core_runs)
+
+
+def point_depth_consistency(boreholes: DataFrame, geology: DataFrame, spt: DataFrame, core: DataFrame) -> DataFrame:
+    """Hole depth of each point against its deepest geology, SPT and core record.
+
+    ``difference_m`` is positive when records reach below the hole and negative when
+    they stop short of its end. Every point keeps its row, with nulls where it has no
+    records or no hole depth.
+    """
+    depth = "decimal(6,2)"
+    spt_end = F.coalesce(F.col("base"), F.col("top") + F.lit(SPT_DRIVE_M))
+    ends = (
+        geology.select(*POINT, F.col("base").cast(depth).alias("geology_m"))
+        .unionByName(spt.select(*POINT, spt_end.cast(depth).alias("spt_m")), allowMissingColumns=True)
+        .unionByName(core.select(*POINT, F.col("base").cast(depth).alias("core_m")), allowMissingColumns=True)
+    )
+    kinds = ["geology_m", "spt_m", "core_m"]
+    deepest = ends.groupBy(*POINT).agg(*[F.max(k).alias(k) for k in kinds])
+    return boreholes.select(*POINT, "hole_depth").join(deepest, POINT, "left").select(
+        *POINT, "hole_depth", *kinds, F.greatest(*kinds).alias("deepest_m"),
+        (F.greatest(*kinds) - F.col("hole_depth")).cast("decimal(7,2)").alias("difference_m"))
+
+
+def stratum_thickness_by_legend(geology: DataFrame) -> DataFrame:
+    """Number, total and mean thickness of the merged strata of each project and legend.
+
+    Strata without a legend form one group per project; strata without thickness are ignored.
+    """
+    thickness = F.col("base") - F.col("top")
+    return stratum_sequence_merge(geology).where(F.col("base") > F.col("top")).groupBy("clnt_id", "proj_id", "legend").agg(
+        F.count(F.lit(1)).alias("strata"), F.countDistinct("point_id").alias("points"),
+        F.sum(thickness).cast("decimal(16,2)").alias("total_m"),
+        (F.sum(thickness).cast("double") / F.count(F.lit(1))).alias("mean_m"))
+
+
+def sync_latency(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Delay between the creation of field records and their last sync, per device and day.
+
+    A record's device is that of its last upload. Medians come from row positions, so
+    a device with very many records does not gather in one task.
+    """
+    record = ["record_type", "record_id"]
+    last = uploads.groupBy(*record).agg(F.max(F.struct("upload_id", "device_id")).alias("last"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("updated_at"))
+    rows = ledger.join(last, record, "left").select(
+        F.col("last.device_id").alias("device_id"), F.to_date("updated_at").alias("day"),
+        F.col("created_at").isNull().alias("undated"), delay.alias("delay"))
+    group = ["device_id", "day"]
+    numbered = number_rows(rows, group, [F.col("delay").asc_nulls_last()])
+    totals = numbered.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("undated").alias("undated"), F.count("delay").alias("dated"),
+        F.avg("delay").alias("mean"), F.max("delay").alias("most"))
+    t, n = totals.alias("t"), numbered.select(*group, "position", "delay").alias("n")
+    middle = F.col("n.position").between(F.floor((F.col("t.dated") + 1) / 2), F.floor(F.col("t.dated") / 2) + 1)
+    same = F.col("t.device_id").eqNullSafe(F.col("n.device_id")) & F.col("t.day").eqNullSafe(F.col("n.day"))
+    # At most two rows per group are left here.
+    medians = n.join(t, same & middle).groupBy("n.device_id", "n.day").agg(F.avg("n.delay").alias("median")).alias("m")
+    same = F.col("t.device_id").eqNullSafe(F.col("m.device_id")) & F.col("t.day").eqNullSafe(F.col("m.day"))
+    return t.join(medians, same, "left").select(
+        "t.device_id", "t.day", "t.records", "t.undated", (F.col("t.mean") / 1e6).alias("mean_delay_s"),
+        (F.col("m.median") / 1e6).alias("median_delay_s"), (F.col("t.most") / 1e6).alias("max_delay_s"))
+
+
+def point_depth_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortfall or excess of each point's deepest record against its hole depth."""
+    t = Tables(spark, data_dir)
+    return point_depth_consistency(t.boreholes, t.geology_intervals, t.spt_tests, t.core_runs)
+
+
+def stratum_thickness_by_legend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged thickness of each legend per project."""
+    return stratum_thickness_by_legend(Tables(spark, data_dir).geology_intervals)
+
+
+def sync_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long field records took to reach the ledger, per device and day."""
+    t = Tables(spark, data_dir)
+    return sync_latency(t.job_records, t.record_uploads)
