@@ -49,7 +49,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut repeated passages of 400 bytes; documents with nothing else go.
+    """Cut repeated passages of more than 50 words; documents with nothing else go.
 
     Characters that a cut splits are dropped, and ``n_chars`` follows the text.
     """
@@ -59,7 +59,7 @@ def repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
         F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
     )
     touched = F.col(f"{cut}.n_removed") > 0
-    found = without_repeats(docs, body=rest, into=cut).withColumn(
+    found = without_repeats(docs, length=51, in_words=True, body=rest, into=cut).withColumn(
         "text", F.when(touched, whole).otherwise(F.col("text"))
     )
     if "n_chars" in docs.columns:

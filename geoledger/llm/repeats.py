@@ -1,29 +1,37 @@
 """Remove long passages that occur more than once in a corpus.
 
-Every window of ``length`` bytes has an anchor: the least hash of the short byte
-sequences in it. Equal windows have equal anchors at equal places, so windows that
+A text is a sequence of bytes or of words. Every window of ``length`` of them has an
+anchor: the least hash of the short sequences in it. Equal windows have equal anchors at equal places, so windows that
 share an anchor form a segment, and segments with the same text repeat as a whole.
 Where segments share an anchor but differ, for instance where a copied passage ends,
 their suffixes are sorted. Two suffixes are compared through prefix hashes: a binary
 search finds how far they agree, so a comparison takes logarithmic time. Neighbours in
-sorted order that agree over the whole length repeat, once their bytes are verified.
+sorted order that agree over the whole length repeat, once their bytes, or the hashes of
+their words, are verified one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from geoledger.llm.columns import appended, binary_text, free_name, quoted, slices
 from geoledger.llm.hashing import BYTE_VALUES, POWER, mixed
 from geoledger.session import new_run_dir
 from geoledger.sources.tables import read_table
 
+# Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = (
+    rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]"
+)
+WORD = re.compile(UNSPACED + rb"|(?:[^\s\xe0\xe1\xe3-\xe9\xf0]++|(?!" + UNSPACED + rb")\S)++")
 INVERSE = np.uint64(pow(int(POWER), -1, 1 << 64))
 CUT = "struct<n_bytes: bigint, n_removed: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 CUT_ARROW = pa.struct(
@@ -35,6 +43,14 @@ CUT_ARROW = pa.struct(
 )
 
 
+def symbols(data: bytes, in_words: bool) -> np.ndarray:
+    """A text as an array of its bytes, or of 64-bit hashes of its words."""
+    if not in_words:
+        return np.frombuffer(data, np.uint8)
+    words = WORD.findall(data)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def geometric(base: np.uint64, count: int) -> np.ndarray:
     values = np.full(count, base, np.uint64)
     values[0] = 1
@@ -47,7 +63,7 @@ class PrefixHashes:
     def __init__(self, data: np.ndarray):
         self.data = data
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        values = BYTE_VALUES[data]
+        values = BYTE_VALUES[data] if data.dtype == np.uint8 else data.copy()
         values *= geometric(POWER, len(data) + 1)[:-1]
         np.cumsum(values, out=self.sums[1:])
         self.shift = geometric(INVERSE, len(data) + 1)
@@ -68,12 +84,12 @@ class PrefixHashes:
         return low
 
 
-def segments(texts: list[bytes], length: int, gram: int) -> dict[str, np.ndarray]:
+def segments(texts: list[np.ndarray], length: int, gram: int) -> dict[str, np.ndarray]:
     """Runs of windows with the same anchor: text number, first and last window, anchor.
 
     ``key`` is a hash of the anchor and ``content`` one of all text in the windows.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data = np.concatenate(texts)
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     windows, width = len(data) - length + 1, length - gram + 1
@@ -110,14 +126,14 @@ def segments(texts: list[bytes], length: int, gram: int) -> dict[str, np.ndarray
 def sorted_suffixes(
     hashes: PrefixHashes, suffixes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
 ) -> np.ndarray:
-    """Sort suffixes within groups by merging, comparing at most ``length`` bytes.
+    """Sort suffixes within groups by merging, comparing at most ``length`` symbols.
 
     All merges of one round happen at once: each suffix finds its place in the run
     next to its own by binary search.
     """
     order = suffixes.copy()
     start, end = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
-    padded = np.append(hashes.data, 0)
+    padded = np.append(hashes.data, hashes.data[:1])
     run = 1
     while run < sizes.max(initial=0):
         live = np.flatnonzero(end - start > run)
@@ -146,9 +162,9 @@ def sorted_suffixes(
 
 
 def verified(data: np.ndarray, one: np.ndarray, two: np.ndarray, length: int) -> np.ndarray:
-    """Do the bytes of these window pairs really agree?
+    """Do the symbols of these window pairs really agree?
 
-    If the pair one byte earlier is listed too, only the last byte is new.
+    If the pair one place earlier is listed too, only the last symbol is new.
     """
     pair = one * len(data) + two
     follows = np.isin(pair - len(data) - 1, pair)
@@ -168,14 +184,14 @@ def verified(data: np.ndarray, one: np.ndarray, two: np.ndarray, length: int) ->
 
 
 def repeated_windows(
-    texts: list[bytes], groups: np.ndarray, anchors: np.ndarray, length: int
+    texts: list[np.ndarray], groups: np.ndarray, anchors: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Text number and start of each window that also starts in another text of its group.
 
     Only windows with the anchor at the same place can be equal; each such set of
     suffixes is sorted, and neighbours are compared.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data = np.concatenate(texts)
     sizes = np.array([len(t) for t in texts], np.int64)
     base, counts = np.cumsum(sizes) - sizes, sizes - length + 1
     text = np.repeat(np.arange(len(texts)), counts)
@@ -216,22 +232,23 @@ def repeated_starts(
     data: str,
     *,
     length: int,
-    gram: int = 64,
-    piece_bytes: int = 1 << 21,
+    in_words: bool = False,
+    piece: int = 1 << 21,
     sort_windows: int = 400_000,
 ) -> DataFrame:
     """Runs of repeated windows: ``id``, ``mark``, ``first`` and ``last`` start.
 
     ``number``, ``mark`` (a hash that tells rows with one id apart) and ``data`` (the bytes
-    of the text) name columns of ``docs``. Its other columns are carried along, so that
+    of the text) name columns of ``docs``. Starts and ``length`` count bytes, or words. Its other columns are carried along, so that
     Spark shuffles the texts once for this step and the caller's own join.
     """
+    gram = 8 if in_words else 64
     rows = docs.select(F.col(number).alias("id"), F.col(mark).alias("mark"), F.col(data).alias("body"))
     rows = rows.where(F.octet_length("body") >= length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            held: list[bytes] = []
+            held: list[np.ndarray] = []
             where: list[tuple[int, int]] = []
             size = 0
 
@@ -247,11 +264,12 @@ def repeated_starts(
                 where.clear()
 
             for row, body in enumerate(batch.column("body").to_pylist()):
-                for offset in range(0, len(body or b"") - length + 1, piece_bytes):
-                    held.append(body[offset : offset + piece_bytes + length - 1])
+                text = symbols(body or b"", in_words)
+                for offset in range(0, len(text) - length + 1, piece):
+                    held.append(text[offset : offset + piece + length - 1])
                     where.append((row, offset))
                     size += len(held[-1])
-                    if size >= piece_bytes:
+                    if size >= piece:
                         yield from found()
                         size = 0
             if held:
@@ -282,13 +300,15 @@ def repeated_starts(
         for batch in slices(batches):
             columns = (batch.column(c).to_pylist() for c in (number, mark, data, places))
             for row, tag, body, cuts in zip(*columns, strict=True):
+                text = symbols(body, in_words)
                 for p in cuts:
-                    p |= {"id": row, "mark": tag, "body": body[p["first"] : p["last"] + length]}
+                    p |= {"id": row, "mark": tag, "body": text[p["first"] : p["last"] + length].tobytes()}
                 yield pa.RecordBatch.from_pylist(cuts, schema=PIECES)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_keys(batches, sort_windows):
-            texts = group.column("body").to_pylist()
+            kind = np.uint64 if in_words else np.uint8
+            texts = [np.frombuffer(t, kind) for t in group.column("body").to_pylist()]
             first = group.column("first").to_numpy()
             keys = np.unique(group.column("key").to_numpy(), return_inverse=True)[1]
             anchors = group.column("anchor").to_numpy() - first
@@ -342,15 +362,17 @@ def without_repeats(
     text: str = "text",
     id_column: str = "doc_id",
     length: int = 400,
+    in_words: bool = False,
     keep: list[str] | None = None,
     body: str = "kept",
     into: str = "cut",
 ) -> DataFrame:
-    """Cut out of each document every byte of a repeated string of ``length`` bytes.
+    """Cut out of each document every byte of a repeated string of ``length`` bytes or words.
 
     A string repeats if it also starts at any other place, in the same document or
     another; overlaps count, and all strings are judged on the input. Texts are
-    UTF-8 bytes. Returns the columns ``keep`` (all by default), the remaining bytes in
+    UTF-8 bytes. With ``in_words``, white space parts words but is not compared, and in
+    scripts written without spaces each character is a word. Returns the columns ``keep`` (all by default), the remaining bytes in
     ``body`` and, in ``into``, ``n_bytes``, ``n_removed`` and the removed ``spans``
     (start and end byte, as long as possible).
 
@@ -366,7 +388,7 @@ def without_repeats(
     full = docs.select(
         *map(quoted, keep), known.alias(number), F.xxhash64(raw).alias(mark), raw.alias(data)
     )
-    found = repeated_starts(full, number, mark, data, length=length)
+    found = repeated_starts(full, number, mark, data, length=length, in_words=in_words)
     runs = free_name([*full.columns, body, into], "runs")
     spans = (
         found.groupBy("id", "mark")
@@ -385,6 +407,9 @@ def without_repeats(
                         spans[-1]["end"] = max(spans[-1]["end"], run["last"] + length)
                     else:
                         spans.append({"start": run["first"], "end": run["last"] + length})
+                if spans and in_words:
+                    places = [w.span() for w in WORD.finditer(value)]
+                    spans = [{"start": places[s["start"]][0], "end": places[s["end"] - 1][1]} for s in spans]
                 edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(value)]
                 rest.append(b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 cuts.append({"n_bytes": len(value), "n_removed": len(value) - len(rest[-1]), "spans": spans})

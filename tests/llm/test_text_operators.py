@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import repeats_cut
 from geoledger.llm.decontaminate import benchmark_overlap, words_of
 from geoledger.llm.language import identify_language, train
 from geoledger.llm.likelihood import text_likelihood
@@ -101,6 +102,37 @@ def test_repeated_passages_match_every_window(documents):
     assert {r.body for r in found} == {"x"}
 
 
+def test_repeated_passages_in_words(documents):
+    rng = random.Random(8)
+    short, fifty, han = words(rng, 51), words(rng, 50), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
+    assert len(short) < 400
+    spaced = short.replace(" ", "\n ", 9)
+    rows = [*corpus(), (20, f"one {short} é"), (21, f"ü {spaced} two"), (22, f"a {fifty} b"), (23, f"c {fifty} d"),
+            (24, f"x {han}y"), (25, f"z{han}")]
+    parts = {i: (t or "").encode().split() for i, t in rows if i < 24}
+    seen = defaultdict(int)
+    for i, _ in rows:
+        for at in range(len(parts.get(i, [])) - 50):
+            seen[tuple(parts[i][at : at + 51])] += 1
+    want = {24: [b"x", b"y"], 25: [b"z"]}
+    for i, p in parts.items():
+        cut = {at + k for at in range(len(p) - 50) if seen[tuple(p[at : at + 51])] > 1 for k in range(51)}
+        want[i] = [w for k, w in enumerate(p) if k not in cut]
+    found = without_repeats(documents(rows), length=51, in_words=True).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: bytes(r.kept).split() for r in found} == want
+    assert want[20] == [b"one", "é".encode()] and len(want[22]) == 52
+
+
+def test_corpus_loses_short_passages_of_many_words(documents, spark):
+    rng = random.Random(9)
+    passage = words(rng, 55)
+    assert len(passage) < 400
+    rows = [(1, f"first {passage}"), (2, f"{passage} second"), (3, passage)]
+    found = repeats_cut(spark, documents(rows), "").collect()
+    assert {r.doc_id: r.text.strip() for r in found} == {1: "first", 2: "second"}
+
+
 @pytest.mark.parametrize("part", [1 << 20, 60])
 def test_benchmark_windows_match_a_plain_search(documents, spark, part):
     rng = random.Random(5)
