@@ -3,9 +3,9 @@
 Markup decides first: what stands in an ``article`` or ``main`` element is main
 text, except menus, headers, footers, sidebars, notices, adverts, forms and
 comments in it. On pages without such an element nothing but repetition tells
-boilerplate apart. Their word streams are concatenated per host, a suffix array
-finds long word sequences that several pages share, and blocks covered by them
-are removed, so that only what is unique to a page stays.
+boilerplate apart. Long word sequences that several pages of a host share are
+found by their hashes, and blocks covered by them are removed, so that only what is
+unique to a page stays.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from geoledger.llm.columns import slices
-from geoledger.llm.decontaminate import suffix_order
+from geoledger.llm.hashing import POWER, mixed, word_hashes
+from geoledger.session import new_run_dir
 from geoledger.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -96,51 +98,31 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
     return blocks
 
 
-def shared_blocks(pages: list[list[str]], words: int, min_pages: int) -> list[list[bool]]:
-    """For each block of each page of a host: is most of it shared with other pages?
+def word_sequences(text: str, host: str, words: int) -> np.ndarray:
+    """A hash of the host and the next ``words`` words, for each word with so many to follow."""
+    hashes = word_hashes(text.encode())
+    count = len(hashes) - words + 1
+    if count < 1:
+        return np.zeros(0, np.int64)
+    found = np.full(count, xxh3_64_intdigest(host), np.uint64)
+    for k in range(words):
+        found *= POWER
+        found += hashes[k : k + count]
+    return mixed(found).view(np.int64)
 
-    Word streams of all pages form one sequence. In its suffix array, suffixes that
-    start with the same ``words`` words are neighbours; where they come from at
-    least ``min_pages`` pages, those words are boilerplate.
-    """
-    number: dict[str, int] = {}
-    stream, page_of, block_of = [], [], []
-    blocks = 0
-    for page, texts in enumerate(pages):
-        for text in texts:
-            ids = [number.setdefault(w, len(number)) for w in text.split()]
-            stream += ids
-            page_of += [page] * len(ids)
-            block_of += [blocks] * len(ids)
-            blocks += 1
-        stream.append(-1 - page)  # ends a page; occurs once
-        page_of.append(page)
-        block_of.append(-1)
-    shared = np.zeros(blocks, bool)
-    n = len(stream)
-    if n >= words and blocks:
-        text, owner, block = np.array(stream), np.array(page_of), np.array(block_of)
-        order = suffix_order(text - text.min())
-        order = order[order <= n - words]
-        same = np.ones(len(order) - 1, bool)
-        for k in range(words):
-            same &= text[order[1:] + k] == text[order[:-1] + k]
-        start = np.flatnonzero(np.concatenate([[True], ~same]))
-        group = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(order))))
-        pairs = np.unique(group * len(pages) + owner[order]) // len(pages)
-        common = order[np.bincount(pairs, minlength=len(start))[group] >= min_pages]
-        edge = np.bincount(common, minlength=n + 1) - np.bincount(common + words, minlength=n + 1)
-        covered = np.cumsum(edge)[:n] > 0
-        inside = block >= 0
-        size = np.bincount(block[inside], minlength=blocks)
-        shared = 2 * np.bincount(block[inside], covered[inside], blocks) > size
-    flags = iter(shared.tolist())
-    return [[next(flags) for _ in texts] for texts in pages]
-
-
-def main_text(
-    pages: DataFrame, *, words: int = 8, min_pages: int = 3, shard_pages: int = 2000
-) -> DataFrame:
+
+def unshared_blocks(text: str, host: str, words: int, shared: list[int]) -> str:
+    """The blocks, one per line, of which no more than half lies in ``shared`` word sequences."""
+    blocks = text.split("\n")
+    sizes = np.array([block.count(" ") + 1 for block in blocks])
+    begins = np.flatnonzero(np.isin(word_sequences(text, host, words), np.array(shared, np.int64)))
+    total = int(sizes.sum())
+    edge = np.bincount(begins, minlength=total + 1) - np.bincount(begins + words, minlength=total + 1)
+    covered = np.add.reduceat(np.cumsum(edge)[:total] > 0, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return "\n".join(b for b, n, size in zip(blocks, covered, sizes, strict=True) if 2 * n <= size)
+
+
+def main_text(pages: DataFrame, *, words: int = 8, min_pages: int = 3) -> DataFrame:
     """The main text of each page: ``page_id``, ``url``, ``text``.
 
     Character references are decoded, white space in a block becomes one space, and
@@ -148,8 +130,9 @@ def main_text(
     of markup only, give an empty text. A null url counts as a host of its own.
     Repeated rows give one result each. Other columns are ignored.
 
-    Pages of a host are compared in groups of about ``shard_pages``, since what a
-    site repeats on every page shows in each group.
+    On pages without an ``article`` or ``main`` element, ``words`` words in a row are
+    boilerplate if they stand on ``min_pages`` pages of the host, however many it has.
+    Repeated rows count as one page.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     marked = F.col("html").rlike(r"(?i)<(article|main)[\s/>]")
@@ -166,25 +149,47 @@ def main_text(
                 ["page_id", "url", "text"],
             )
 
-    def compare(table: pa.Table) -> pa.Table:
-        found = [[t for t, _ in text_blocks(html)] for html in table.column("html").to_pylist()]
-        flags = shared_blocks(found, words, min_pages)
-        texts = [
-            "\n".join(t for t, drop in zip(page, drops, strict=True) if not drop)
-            for page, drops in zip(found, flags, strict=True)
-        ]
-        return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = ["\n".join(t for t, _ in text_blocks(html)) for html in batch.column("html").to_pylist()]
+            yield pa.record_batch(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                ["page_id", "url", "text"],
+            )
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 100):
+            found = [
+                np.unique(word_sequences(text, host, words))
+                for text, host in zip(*(batch.column(c).to_pylist() for c in ("text", "host")), strict=True)
+            ]
+            page = np.repeat(batch.column("page").to_numpy(), [len(f) for f in found])
+            yield pa.record_batch([pa.array(page), pa.array(np.concatenate(found))], ["page", "sequence"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("text", "host", "shared")), strict=True)
+            texts = [unshared_blocks(t, host, words, shared) if shared else t for t, host, shared in rows]
+            yield pa.record_batch(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                ["page_id", "url", "text"],
+            )
 
     schema = "page_id bigint, url string, text string"
+    folder = new_run_dir(pages.sparkSession, "page-blocks")
+    pages.where(~marked).mapInArrow(all_blocks, schema).write.parquet(folder)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
-    unmarked = pages.where(~marked).withColumn("host", host)
-    sizes = unmarked.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
-    shard = F.pmod(F.xxhash64("page_id"), F.col("shards")).alias("shard")
-    grouped = unmarked.join(sizes, "host").select("page_id", "url", "html", "host", shard)
+    unmarked = pages.sparkSession.read.parquet(folder).select(
+        "page_id", "url", "text", host.alias("host"), F.xxhash64("page_id", "url", "text").alias("page")
+    )
+    single = unmarked.where("text != ''").select("page", "host", "text").dropDuplicates(["page"])
+    found = single.mapInArrow(sequences, "page bigint, sequence bigint")
+    common = found.groupBy("sequence").count().where(F.col("count") >= min_pages).select("sequence")
+    shared = found.join(common, "sequence").groupBy("page").agg(F.collect_list("sequence").alias("shared"))
     return (
         pages.where(marked)
         .mapInArrow(extract, schema)
-        .unionByName(grouped.groupBy("host", "shard").applyInArrow(compare, schema))
+        .unionByName(unmarked.join(shared, "page", "left").mapInArrow(cut, schema))
     )
 
 

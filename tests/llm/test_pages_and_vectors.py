@@ -37,6 +37,17 @@ def test_blocks_shared_by_a_host_go_where_markup_says_nothing(spark):
     assert found == {i: f"only page {i} has text number {i * 7} in it" for i in range(5)}
 
 
+def test_blocks_on_few_pages_of_a_large_host_go(spark):
+    notice = "<div>a notice that stands on only three of all these many pages</div>"
+    rows = [(i, f"http://h/{i}", f"{notice if i % 3000 == 7 else ''}<p>page {i}") for i in range(9000)]
+    # One page listed three times shares nothing with others.
+    again = (9000, "http://h/again", "<p>this page is listed three times but it is only one page")
+    found = main_text(spark.createDataFrame([*rows, again, again, again], PAGES)).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert len(found) == 9003 and texts.pop(9000) == again[2][3:]
+    assert texts == {i: f"page {i}" for i in range(9000)}
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(3, "http://a", "same"), (1, None, "same"), (2, "u", None), (5, "u", ""), (None, "u", "é"), (7, "u", "é" * 9999)]
     paths = write_archives(spark.createDataFrame(rows, PAGES), f"file:{scratch}/archives", archive_bytes=100)
