@@ -34,7 +34,7 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ATTRIBUTE = re.compile(r"(?<![\w:-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 # Elements that start and end a block of text.
 BLOCKS = set(
     """address article aside blockquote body center dd details dialog dir div dl dt fieldset
@@ -45,7 +45,7 @@ optgroup option p pre section summary table tbody td tfoot th thead tr ul""".spl
 NESTED = BLOCKS - set("body dd dt hr html li option p tbody td tfoot th thead tr".split())
 MAIN = {"article", "main"}
 BOILERPLATE = set("aside dialog footer form head header menu nav".split())
-# Words in class, id or role that mark an element as something other than main text.
+# Whole names in class, id or role that mark an element as something other than main text.
 MARKS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies disclaimer footer header menu nav navbar navigation
@@ -55,16 +55,21 @@ sponsor sponsored subscribe toolbar widget""".split()
 
 
 def text_blocks(html: str) -> list[tuple[str, bool]]:
-    """Blocks of text outside boilerplate elements, and whether each is in the main element."""
+    """Blocks of text outside boilerplate elements, and whether each is in the main element.
+
+    A name such as "sidebar" on a wrapper may describe the layout of all that is in it, so
+    an ``article`` or ``main`` element in the wrapper counts, unless it has such a name itself
+    or stands in another article, as comments do.
+    """
     blocks: list[tuple[str, bool]] = []
     held: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # tag, main, boilerplate
-    main = dropped = False
+    open_elements: list[tuple[str, bool, bool, bool]] = []  # tag; main, boilerplate, marked outside it
+    main = dropped = marked = False
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
-        if text and not dropped:
+        if text and not dropped and not marked:
             blocks.append((text, main))
 
     for token in TOKEN.finditer(html):
@@ -80,18 +85,23 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
         close_block()
         if tag == "body":
             open_elements.clear()
-            main = dropped = False
+            main = dropped = marked = False
         if tag not in NESTED:
             continue
         if not token["end"]:
-            names = re.findall(r"[a-z]+", " ".join(ATTRIBUTE.findall(token["attributes"])).lower())
-            marked = tag not in MAIN and not MARKS.isdisjoint(names)
-            open_elements.append((tag, main, dropped))
+            values = ATTRIBUTE.findall(token["attributes"])
+            named = not MARKS.isdisjoint(" ".join(v.strip("\"'") for v in values).lower().split())
+            inner = any(e[0] == "article" for e in open_elements)
+            open_elements.append((tag, main, dropped, marked))
+            if tag not in MAIN:
+                marked = marked or named
+            elif not named and not inner:
+                marked = False
             main = main or tag in MAIN
-            dropped = dropped or tag in BOILERPLATE or marked
+            dropped = dropped or tag in BOILERPLATE
         elif any(e[0] == tag for e in open_elements):
             while True:
-                name, main, dropped = open_elements.pop()
+                name, main, dropped, marked = open_elements.pop()
                 if name == tag:
                     break
     close_block()

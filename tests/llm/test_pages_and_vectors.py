@@ -30,6 +30,22 @@ def test_article_text_without_its_surroundings(spark):
     assert text_blocks("a < b <i>c</i>") == [("a < b c", False)]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='layout has-sidebar'><article>kept</article></div>", ["kept"]),
+        ("<div class='page sidebar'>menu<article>kept</article>links</div>", ["kept"]),
+        ("<article>one<section id='related-work'>two</section></article>", ["one", "two"]),
+        ("<article>one<div data-role='search'>two</div><div class='wide ad'>buy</div></article>", ["one", "two"]),
+        ("<article>one<div id=comments><article>first!</article></div></article>", ["one"]),
+        ("<article>one</article><div id=comments><article class='comment'>first!</article></div>", ["one"]),
+        ("<aside><article>teaser</article></aside><main>kept</main>", ["kept"]),
+    ],
+)
+def test_only_whole_names_mark_boilerplate(html, text):
+    assert [block for block, main in text_blocks(html) if main] == text
+
+
 def test_blocks_shared_by_a_host_go_where_markup_says_nothing(spark):
     shared = "<div>all pages of this site carry these very same ten words</div>"
     rows = [(i, f"http://h/{i}", f"{shared}<p>only page {i} has text number {i * 7} in it") for i in range(5)]
