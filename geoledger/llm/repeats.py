@@ -32,6 +32,8 @@ UNSPACED = (
     rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]"
 )
 WORD = re.compile(UNSPACED + rb"|(?:[^\s\xe0\xe1\xe3-\xe9\xf0]++|(?!" + UNSPACED + rb")\S)++")
+# Anchors with more different texts than this are dealt to several tasks.
+HOT_TEXTS = 1000
 INVERSE = np.uint64(pow(int(POWER), -1, 1 << 64))
 CUT = "struct<n_bytes: bigint, n_removed: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 CUT_ARROW = pa.struct(
@@ -225,6 +227,22 @@ def runs(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return text[new], start[new], start[last]
 
 
+def sides(text: np.ndarray, place: dict, length: int, gram: int) -> Iterator[dict]:
+    """Part the windows around an anchor by the side of it on which they hold more.
+
+    Equal windows hold the same on that side, so a hash of what all of them hold there
+    joins the key, and windows that differ there need not be compared.
+    """
+    half, anchor = (length - gram) // 2, place["anchor"]
+    before, after = text[max(anchor - half, 0) : anchor], text[anchor + gram : anchor + gram + half]
+    left = (place["first"], min(place["last"], anchor - half), before)
+    right = (max(place["first"], anchor - half + 1), place["last"], after)
+    for side, (first, last, shared) in enumerate((left, right)):
+        if first <= last:
+            key = xxh3_64_intdigest(shared.tobytes() + bytes([side]), place["key"] % (1 << 64))
+            yield place | {"first": first, "last": last, "key": key - (1 << 63)}
+
+
 def repeated_starts(
     docs: DataFrame,
     number: str,
@@ -288,11 +306,13 @@ def repeated_starts(
     )
     # Anchors with several texts: one example of each text is compared with the others.
     mixed_keys = texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    open_ = texts.join(mixed_keys, "key").select("at.*", "key", (F.col("times") == 1).alias("single"))
+    open_ = texts.join(mixed_keys, "key").select(
+        "at.*", "key", (F.col("times") == 1).alias("single"), (F.col("texts") > HOT_TEXTS).alias("hot")
+    )
     places = free_name(docs.columns, "places")
     wanted = (
         open_.groupBy("id", "mark")
-        .agg(F.collect_list(F.struct("first", "last", "anchor", "key", "single")).alias(places))
+        .agg(F.collect_list(F.struct("first", "last", "anchor", "key", "single", "hot")).alias(places))
         .select(F.col("id").alias(number), F.col("mark").alias(mark), places)
     )
 
@@ -301,6 +321,7 @@ def repeated_starts(
             columns = (batch.column(c).to_pylist() for c in (number, mark, data, places))
             for row, tag, body, cuts in zip(*columns, strict=True):
                 text = symbols(body, in_words)
+                cuts = [part for p in cuts for part in (sides(text, p, length, gram) if p.pop("hot") else [p])]
                 for p in cuts:
                     p |= {"id": row, "mark": tag, "body": text[p["first"] : p["last"] + length].tobytes()}
                 yield pa.RecordBatch.from_pylist(cuts, schema=PIECES)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import repeats_cut
+from geoledger.llm import repeats
 from geoledger.llm.decontaminate import benchmark_overlap, words_of
 from geoledger.llm.language import identify_language, train
 from geoledger.llm.likelihood import text_likelihood
@@ -82,7 +83,9 @@ def test_large_groups_of_near_copies_lose_no_link(documents):
     assert {r.doc_id: r.component_id for r in found} == components(sets, links)
 
 
-def test_repeated_passages_match_every_window(documents):
+@pytest.mark.parametrize("hot", [0, 1000])
+def test_repeated_passages_match_every_window(documents, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT_TEXTS", hot)
     rows = [(i, t, "x", "x", "x", "x", "x") for i, t in corpus()]
     seen = defaultdict(int)
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
@@ -102,7 +105,17 @@ def test_repeated_passages_match_every_window(documents):
     assert {r.body for r in found} == {"x"}
 
 
-def test_repeated_passages_in_words(documents):
+def test_texts_around_a_common_anchor_are_dealt_apart():
+    rng = np.random.default_rng(1)
+    place = {"first": 300, "last": 636, "anchor": 636, "key": -5}
+    texts = rng.integers(0, 256, (50, 1200), np.uint8)
+    texts[:, 636:700] = 7
+    assert len({part["key"] for t in texts for part in repeats.sides(t, place, 400, 64)}) == 100
+
+
+@pytest.mark.parametrize("hot", [0, 1000])
+def test_repeated_passages_in_words(documents, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT_TEXTS", hot)
     rng = random.Random(8)
     short, fifty, han = words(rng, 51), words(rng, 50), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
     assert len(short) < 400
