@@ -138,16 +138,18 @@ def calibrated(model: LanguageModel, held: list[tuple[np.ndarray, int]]) -> floa
 
 
 def labelled_sample(docs: DataFrame, per_language: int) -> list[tuple[bytes, str]]:
-    """About ``per_language`` whole texts of each language, chosen by a hash of the text."""
+    """About ``per_language`` different texts of each language, chosen by a hash of the text."""
     rows = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    number = F.xxhash64("text", F.lit(1))
+    texts = rows.select("lang", number.alias("number")).distinct()
+    counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return []
     share = F.create_map(
         *[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)]
     )
-    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.where(draw < share[F.col("lang")]).collect()
+    draw = F.pmod(number, F.lit(1_000_000)) / 1_000_000
+    chosen = rows.where(draw < share[F.col("lang")]).distinct().collect()
     return sorted((r.text.encode(), r.lang) for r in chosen)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import repeats_cut
 from geoledger.llm import repeats
 from geoledger.llm.decontaminate import benchmark_overlap, words_of
-from geoledger.llm.language import identify_language, train
+from geoledger.llm.language import identify_language, labelled_sample, train
 from geoledger.llm.likelihood import text_likelihood
 from geoledger.llm.packing import pack_sequences
 from geoledger.llm.repeats import without_repeats
@@ -250,6 +250,12 @@ def test_language_on_held_out_texts(documents):
     assert all(found[i].language == "und" and found[i].score == 0 and found[i].rejected for i in (90, 91, 92))
 
 
+def test_copies_of_a_text_are_one_training_text(documents):
+    rows = [("many copies", "aa")] * 50 + [("one", "bb"), ("two", "bb")]
+    found = labelled_sample(documents(rows, "text string, lang string"), 2)
+    assert found == [(b"many copies", "aa"), (b"one", "bb"), (b"two", "bb")]
+
+
 def test_toxic_clauses(documents):
     assert GRAMMAR.run("TI.NI.RTI.H.T.NTRH.") == "It.i.Irt.H.hrt."
     rng = random.Random(4)
