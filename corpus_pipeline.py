@@ -33,11 +33,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates.
 
-    Documents without an id are told apart by their contents and rank last.
+    Documents without an id, or with one that others have too, are told apart by their
+    contents and rank last.
     """
-    row = free_name(docs.columns, "row")
+    row, again = free_name(docs.columns, "row"), free_name(docs.columns, "again")
     own = F.xxhash64(*map(quoted, docs.columns)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    numbered = docs.withColumn(row, F.coalesce(F.col("doc_id").cast("bigint"), own))
+    numbered = docs.withColumn(row, F.col("doc_id").cast("bigint"))
+    repeated = numbered.groupBy(row).agg(F.count("*").alias(again)).where(F.col(again) > 1)
+    repeated = materialize(repeated.where(F.col(row).isNotNull()))
+    if number := repeated.count():
+        numbered = numbered.join(F.broadcast(repeated) if number <= BROADCAST_IDS else repeated, row, "left")
+        numbered = numbered.withColumn(row, F.when(F.col(again).isNull(), F.col(row))).drop(again)
+    numbered = numbered.withColumn(row, F.coalesce(row, own))
     groups = similar_documents(numbered.select(row, "text"), id_column=row)
     others = materialize(groups.where(F.col(row) != F.col("component_id")).select(row).distinct())
     if others.count() <= BROADCAST_IDS:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import repeats_cut
+from corpus_pipeline import one_of_each_group, repeats_cut
 from geoledger.llm import repeats
 from geoledger.llm.decontaminate import benchmark_overlap, words_of
 from geoledger.llm.language import identify_language, labelled_sample, train
@@ -146,6 +146,15 @@ def test_corpus_loses_short_passages_of_many_words(documents, spark):
     assert {r.doc_id: r.text.strip() for r in found} == {1: "first", 2: "second"}
 
 
+def test_documents_that_share_an_id_are_judged_apart(documents, spark):
+    rng = random.Random(10)
+    copied, other = words(rng, 60), words(rng, 60)
+    rows = [(1, copied), (2, copied), (2, other), (3, "x"), (None, "y")]
+    found = one_of_each_group(spark, documents(rows), "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, copied), (2, other), (3, "x"), (None, "y")}
+    assert len(found) == 4
+
+
 @pytest.mark.parametrize("part", [1 << 20, 60])
 def test_benchmark_windows_match_a_plain_search(documents, spark, part):
     rng = random.Random(5)
