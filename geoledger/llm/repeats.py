@@ -251,7 +251,6 @@ def repeated_starts(
     *,
     length: int,
     in_words: bool = False,
-    piece: int = 1 << 21,
     sort_windows: int = 400_000,
 ) -> DataFrame:
     """Runs of repeated windows: ``id``, ``mark``, ``first`` and ``last`` start.
@@ -260,7 +259,7 @@ def repeated_starts(
     of the text) name columns of ``docs``. Starts and ``length`` count bytes, or words. Its other columns are carried along, so that
     Spark shuffles the texts once for this step and the caller's own join.
     """
-    gram = 8 if in_words else 64
+    gram, piece = (8, 1 << 18) if in_words else (64, 1 << 21)  # a piece is some 2 MB of text
     rows = docs.select(F.col(number).alias("id"), F.col(mark).alias("mark"), F.col(data).alias("body"))
     rows = rows.where(F.octet_length("body") >= length)
 
