@@ -29,12 +29,13 @@ def number_rows(
     order: list[Column],
     name: str = "position",
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row within ``by`` in ``order``.
 
     ``order`` holds sort expressions (``F.col(c).asc_nulls_last()`` and the
     like). Ties keep an arbitrary but consistent order. ``by`` may be empty for
-    one global numbering.
+    one global numbering; groups of over two billion rows need ``kind`` bigint.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,7 +59,7 @@ def number_rows(
     ]
     joined = m.join(o, reduce(lambda a, b: a & b, conds), "inner")
     cols = [F.col(f"_np_m.{c}") for c in df.columns]
-    pos = (F.col(f"_np_o.{offset}") + F.col(f"_np_m.{local}")).cast("int").alias(name)
+    pos = (F.col(f"_np_o.{offset}") + F.col(f"_np_m.{local}")).cast(kind).alias(name)
     return joined.select(*cols, pos)
 
 
