@@ -79,6 +79,26 @@ def hole_types(lookups: DataFrame) -> DataFrame:
     return rows.select(F.row_number().over(w).cast("int").alias("position"), "value", "description")
 
 
+# Codes and descriptions of the hole types that forms offer where no lookup names any.
+BUILT_IN_HOLE_TYPES = [
+    ("RC", "Rotary cored"),
+    ("RO", "Rotary open hole"),
+    ("CP", "Cable percussion (shell and auger)"),
+    ("SCP", "Static cone penetrometer"),
+    ("TP", "Trial pit/trench"),
+    ("WS", "Window sampler"),
+]
+
+
+def offered_hole_types(lookups: DataFrame) -> DataFrame:
+    """The hole types of the lookup, or the built-in ones where it has none."""
+    found = hole_types(lookups)
+    if not found.isEmpty():
+        return found
+    rows = [(place, *row) for place, row in enumerate(BUILT_IN_HOLE_TYPES, 1)]
+    return lookups.sparkSession.createDataFrame(rows, "position int, value string, description string")
+
+
 def effective_k(k) -> int:
     """Lookup size: 1 to 1000; larger means 1000; missing or invalid means 200."""
     try:

@@ -18,18 +18,20 @@ from geoledger.operators.cleanse import (
     cleanse_points,
     member_text,
 )
+from geoledger.operators.lookups import offered_hole_types
 from geoledger.operators.readback import DEFAULT_TENANT
 from geoledger.operators.validate import point_checks, point_error, with_flag
 from geoledger.plans.sync import (
     FieldState,
     admitted_points,
+    publish_together,
     record_errors,
-    strip_order,
-    write_table,
+    synced_tables,
 )
-from geoledger.session import materialize, new_run_dir
+from geoledger.session import at_once, materialize, new_run_dir
 from geoledger.sources.bodies import body_items, parsed_bodies, seed_document_scan
 from geoledger.sources.tables import Tables
+from geoledger.states import Change
 
 ENTITY_KEYS = {
     "geology": ["proj_id", "point_id", "top", "base"],
@@ -193,7 +195,6 @@ def bulk_sync(spark: SparkSession, state: FieldState, tenant: str = DEFAULT_TENA
         F.count_if(F.col("_in_master")).alias("updates")).first()
     written = False
     if not dry_run and point_counts["invalid"] == 0:
-        out_dir = out_dir or new_run_dir(spark, "bulk_sync")
         # A client that the tenant does not know is written as null.
         clients = state.lookups.where((F.col("lut_name") == "Clients") & (F.col("clnt_id") == tenant)).select("value")
         src = with_flag(src, clients, [(F.col("client"), "value")], "_client_ok").withColumn(
@@ -208,8 +209,8 @@ def bulk_sync(spark: SparkSession, state: FieldState, tenant: str = DEFAULT_TENA
         scope = {"clnt_id": tenant}
         new_projects = merge.upsert(state["site_projects"], p_source, merge.PROJECT_KEY, merge.PROJECT_OWNED, scope)
         new_points = merge.upsert(state["boreholes"], pt_source, merge.POINT_KEY, merge.POINT_OWNED, scope)
-        write_table(new_projects.drop("action"), f"{out_dir}/site_projects")
-        write_table(new_points.drop("action"), f"{out_dir}/boreholes")
+        publish_together(spark, out_dir or new_run_dir(spark, "bulk_sync"), state,
+                         {"site_projects": new_projects, "boreholes": new_points})
         written = True
     rows = [
         ("project", proj_counts["total"], proj_counts["inserts"], proj_counts["updates"], 0, written),
@@ -251,15 +252,47 @@ def seed_load_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENA
     """Load seed documents into the tenant's master projects and points."""
     out_dir = out_dir or new_run_dir(spark, "seed_load")
     state = FieldState.from_dir(spark, data_dir)
-    new_projects, new_points = seed_load(Tables(spark, data_dir).sync_bodies, state, tenant)
-    p = write_table(new_projects, f"{out_dir}/site_projects")
-    q = write_table(new_points, f"{out_dir}/boreholes")
+    new_projects, new_points = map(materialize, seed_load(Tables(spark, data_dir).sync_bodies, state, tenant))
+    publish_together(spark, out_dir, state, {"site_projects": new_projects, "boreholes": new_points})
+    no_point = F.lit(None).cast("string").alias("point_id")
     touched = F.col("action") != "unchanged"
-    return strip_order(
-        p.where(touched).select(F.lit("project").alias("entity"), "proj_id",
-                                F.lit(None).cast("string").alias("point_id"), "action")
-        .unionByName(q.where(touched).select(F.lit("point").alias("entity"), "proj_id", "point_id", "action"))
-    )
+    return new_projects.where(touched).select(F.lit("project").alias("entity"), "proj_id", no_point, "action").unionByName(
+        new_points.where(touched).select(F.lit("point").alias("entity"), "proj_id", "point_id", "action"))
+
+
+def tenant_setup(spark: SparkSession, data_dir: str, tenant: str, folder: str) -> DataFrame:
+    """Load the seed documents for a tenant that has no projects yet, and list its forms' hole types.
+
+    ``folder`` keeps the new states, projects and points together (see ``synced_tables``). A tenant with
+    projects, also ones that an earlier run left there, is left as it is. Rows have kind 'project',
+    'point' or 'hole_type'.
+    """
+    tables, lookups = synced_tables(spark, data_dir, folder), Tables(spark, data_dir).lookup_entries
+    mine = F.col("clnt_id") == tenant
+    names = ["proj_id", "point_id", "position", "type", "name"]
+
+    def rows(kind: str, df: DataFrame, **columns: str) -> DataFrame:
+        kinds = {"position": "int"}
+        return df.select(F.lit(kind).alias("kind"), *[
+            (F.col(columns[n]) if n in columns else F.lit(None)).cast(kinds.get(n, "string")).alias(n) for n in names])
+
+    result = rows("hole_type", offered_hole_types(lookups), position="position", type="value", name="description")
+    if not tables.read("site_projects").where(mine).isEmpty():
+        return result
+    state = FieldState({name: tables.read(name) for name in ("site_projects", "boreholes")}, lookups)
+    new_projects, new_points = seed_load(Tables(spark, data_dir).sync_bodies, state, tenant)
+    change = Change(tables, tables.next_version())
+    written = at_once(lambda new: change.replace(*new, set(tables.buckets)),
+                      [("site_projects", new_projects), ("boreholes", new_points)])
+    change.publish()
+    projects, points = (df.where(mine) for df in written)
+    return (rows("project", projects, proj_id="proj_id", name="proj_name")
+            .unionByName(rows("point", points, proj_id="proj_id", point_id="point_id", type="type")).unionByName(result))
+
+
+def tenant_setup_job(spark: SparkSession, data_dir: str, tenant: str = "TN100", out_dir: str | None = None) -> DataFrame:
+    """Projects and points loaded for a new tenant, and the hole types that its forms offer."""
+    return tenant_setup(spark, data_dir, tenant, out_dir or new_run_dir(spark, "tenant_setup"))
 
 
 def flatten_project_points(cache: DataFrame, projects: DataFrame, tenant: str = DEFAULT_TENANT) -> DataFrame:

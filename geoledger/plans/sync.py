@@ -6,14 +6,18 @@ geology, SPT and core items into their master tables. Point bodies: upsert the
 point cache, then cleanse, validate and merge points into the master. Invalid
 items are quarantined with their first broken rule instead of failing a batch.
 
-Every job computes new table states with joins and aggregations and writes each
-state to a fresh folder of its run; it never overwrites a path that it reads.
+Every job computes new table states with joins and aggregations and never overwrites
+a path that it reads. The syncs keep their states, the ids of applied bodies and the
+outcomes in one folder (``synced_tables``): they read and write only the buckets that the
+new bodies touch, and a run with the same folder applies only bodies it has not seen.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +43,10 @@ from geoledger.operators.validate import (
     with_geology_error,
     with_spt_error,
 )
-from geoledger.session import materialize, new_run_dir
-from geoledger.sources.bodies import body_items, body_rejects, seed_document_scan
+from geoledger.session import at_once, materialize, new_run_dir, shared_dir
+from geoledger.sources.bodies import body_items, items_of, parsed_bodies, rejects_of, seed_document_scan
 from geoledger.sources.tables import Tables
+from geoledger.states import Change, TableStates
 
 STATE_TABLES = (
     "site_projects", "boreholes", "geology_intervals", "spt_tests", "core_runs",
@@ -115,13 +120,46 @@ def cache_with_parents(cache: DataFrame, parents: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- records
 
+@dataclass(frozen=True)
+class Entity:
+    """How items of one record type are checked and merged into their master table."""
+
+    table: str
+    checked: Callable[[DataFrame, FieldState, str], DataFrame]
+    source: Callable[[DataFrame, str], DataFrame]
+    key: list[str]
+    owned: list[str]
+
+    def merged(self, items: DataFrame, state: FieldState, tenant: str) -> DataFrame:
+        """New master state after merging the valid ones of checked items."""
+        valid = items.where(F.col("error").isNull())
+        return merge.upsert(state[self.table], self.source(valid, tenant), self.key, self.owned, {"clnt_id": tenant})
+
+
+def checked_geology(admitted: DataFrame, state: FieldState, tenant: str) -> DataFrame:
+    geology = with_moisture(cleanse_geology(admitted), state.lookups)
+    return with_geology_error(geology, state["boreholes"], tenant)
+
+
+def checked_spt(admitted: DataFrame, state: FieldState, tenant: str) -> DataFrame:
+    return with_spt_error(cleanse_spt(admitted), state["boreholes"], state.lookups, tenant)
+
+
+def checked_core(admitted: DataFrame, state: FieldState, tenant: str) -> DataFrame:
+    return with_core_error(cleanse_core(admitted), state["boreholes"], state.lookups, tenant)
+
+
+# In the order in which they are applied.
+ENTITIES = {
+    "geology": Entity("geology_intervals", checked_geology, merge.geology_source, merge.GEOLOGY_KEY, merge.GEOLOGY_OWNED),
+    "spt": Entity("spt_tests", checked_spt, merge.spt_source, merge.SPT_KEY, merge.SPT_OWNED),
+    "core": Entity("core_runs", checked_core, merge.core_source, merge.CORE_KEY, merge.CORE_OWNED),
+}
+
+
 def record_errors(admitted: DataFrame, state: FieldState, tenant: str):
     """Cleansed geology, SPT and core items with their first error."""
-    geo = with_moisture(cleanse_geology(admitted), state.lookups)
-    geo = with_geology_error(geo, state["boreholes"], tenant)
-    spt = with_spt_error(cleanse_spt(admitted), state["boreholes"], state.lookups, tenant)
-    core = with_core_error(cleanse_core(admitted), state["boreholes"], state.lookups, tenant)
-    return geo, spt, core
+    return tuple(entity.checked(admitted, state, tenant) for entity in ENTITIES.values())
 
 
 ON_ERROR = ("quarantine", "fail")
@@ -135,7 +173,13 @@ def failing_entities(errors: DataFrame) -> set[str]:
 
 def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT,
                   now: dt.datetime | None = None, on_error: str = "quarantine") -> SyncResult:
-    """New ledger, cache and master states after applying record bodies.
+    """New states after applying record bodies; see :func:`apply_record_items`."""
+    return apply_record_items(materialize(admitted_items(body_items(bodies))), state, tenant, now, on_error)
+
+
+def apply_record_items(admitted: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT,
+                       now: dt.datetime | None = None, on_error: str = "quarantine") -> SyncResult:
+    """New ledger, cache and master states after applying admitted record items.
 
     ``on_error='quarantine'`` applies every valid item and reports the rest.
     ``on_error='fail'`` keeps all-or-nothing writes per entity in the order
@@ -145,33 +189,25 @@ def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TE
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
-    admitted = materialize(admitted_items(body_items(bodies)))
     parents = backfill_parents(admitted, state["cached_points"], state["site_projects"], state["boreholes"], tenant)
     ledger = merge.upsert(state["job_records"], merge.ledger_source(admitted, now), merge.LEDGER_KEY, merge.LEDGER_OWNED)
-    geo, spt, core = [materialize(df) for df in record_errors(admitted, state, tenant)]
-    ok = F.col("error").isNull()
+    shared_dir(admitted.sparkSession)
+    found = at_once(lambda entity: materialize(entity.checked(admitted, state, tenant)), list(ENTITIES.values()))
+    checked = dict(zip(ENTITIES, found, strict=True))
     result = SyncResult()
     result.states["cached_points"] = cache_with_parents(state["cached_points"], parents)
     result.states["job_records"] = ledger
-    errors = (
-        geo.select("body_id", "position", "error", F.lit("geology").alias("entity"))
-        .unionByName(spt.select("body_id", "position", "error", F.lit("spt").alias("entity")))
-        .unionByName(core.select("body_id", "position", "error", F.lit("core").alias("entity")))
-    )
+    errors = reduce(DataFrame.unionByName, [
+        items.select("body_id", "position", "error", F.lit(name).alias("entity")) for name, items in checked.items()])
     skipped: list[str] = []
     if on_error == "fail":
         failing = failing_entities(errors)
-        order = ["geology", "spt", "core"]
+        order = list(ENTITIES)
         first = next((i for i, name in enumerate(order) if name in failing), len(order))
         skipped = order[first:]
-    plans = [
-        ("geology", "geology_intervals", geo, merge.geology_source, merge.GEOLOGY_KEY, merge.GEOLOGY_OWNED),
-        ("spt", "spt_tests", spt, merge.spt_source, merge.SPT_KEY, merge.SPT_OWNED),
-        ("core", "core_runs", core, merge.core_source, merge.CORE_KEY, merge.CORE_OWNED),
-    ]
-    for entity, table, items, source, key, owned in plans:
-        if entity not in skipped:
-            result.states[table] = merge.upsert(state[table], source(items.where(ok), tenant), key, owned, {"clnt_id": tenant})
+    for name, entity in ENTITIES.items():
+        if name not in skipped:
+            result.states[entity.table] = entity.merged(checked[name], state, tenant)
     result.quarantine = errors.where(F.col("error").isNotNull()).join(
         admitted.select("body_id", "position", "record_type", "record_id", "proj_id", "point_id"),
         ["body_id", "position"],
@@ -186,7 +222,8 @@ def apply_records(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TE
     if skipped:
         outcome = outcome.when(F.col("route").isin(*skipped), F.lit("not_applied"))
     outcome = outcome.when(F.col("error").isNull(), F.lit("applied")).otherwise(F.lit("rejected"))
-    result.report = rep.select("record_type", "record_id", "proj_id", "point_id", outcome.alias("outcome"), *merge.ORDER)
+    result.report = rep.select(
+        "record_type", "record_id", "proj_id", "point_id", outcome.alias("outcome"), "error", *merge.ORDER)
     return result
 
 
@@ -223,7 +260,11 @@ def cache_source(points: DataFrame) -> DataFrame:
 
 def apply_points(bodies: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT) -> SyncResult:
     """New point cache and master point states after applying point bodies."""
-    items = materialize(admitted_points(body_items(bodies)))
+    return apply_point_items(materialize(admitted_points(body_items(bodies))), state, tenant)
+
+
+def apply_point_items(items: DataFrame, state: FieldState, tenant: str = DEFAULT_TENANT) -> SyncResult:
+    """New point cache and master point states after applying admitted point items."""
     clean = cleanse_points(items)
     checked = point_checks(clean, state["site_projects"], state.lookups, tenant)
     checked = materialize(checked.withColumn("error", point_error(checked)))
@@ -275,29 +316,111 @@ def strip_order(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in merge.ORDER if c in df.columns])
 
 
+# ---------------------------------------------------------------- syncs that go on
+
+POINT = ["proj_id", "point_id"]
+STATE_KEYS = {name: POINT for name in STATE_TABLES} | {
+    "site_projects": ["proj_id"], "job_records": merge.LEDGER_KEY, "outcomes": ["key_a", "key_b"]}
+OUTCOME_KEY = ["kind", "key_a", "key_b"]
+# Tables that the syncs keep beside the field tables; all but the outcomes only grow.
+SYNC_TABLES = {
+    "outcomes": "kind string, key_a string, key_b string, proj_id string, point_id string, outcome string,"
+                " error string, _body_id bigint, _position int",
+    "applied_bodies": "body_id bigint",
+    "body_rejects": "body_id bigint, endpoint string, device_id string, received_at timestamp_ntz, reason string",
+    "quarantine": "body_id bigint, position int, entity string, record_type string, record_id string,"
+                  " proj_id string, point_id string, error string",
+}
+
+
+def synced_tables(spark: SparkSession, data_dir: str, folder: str) -> TableStates:
+    """The field tables of ``data_dir`` with all that syncs have changed in ``folder``.
+
+    Beside them are ``outcomes`` (one row per saved point or record), ``applied_bodies``,
+    ``body_rejects`` and ``quarantine`` (invalid items with their first error).
+    """
+    t = Tables(spark, data_dir)
+    initial = {name: merge.with_order(getattr(t, name)) for name in STATE_TABLES}
+    initial |= {name: spark.createDataFrame([], schema) for name, schema in SYNC_TABLES.items()}
+    return TableStates(spark, folder, initial, STATE_KEYS)
+
+
+def publish_together(spark: SparkSession, folder: str, state: FieldState, changed: dict[str, DataFrame]) -> TableStates:
+    """Write new states of several tables to ``folder`` and make them current at the same moment."""
+    initial = {name: merge.with_order(state[name]) for name in changed}
+    tables = TableStates(spark, folder, initial, STATE_KEYS)
+    change = Change(tables, tables.next_version())
+    at_once(lambda new: change.replace(*new, set(tables.buckets)), list(changed.items()))
+    change.publish()
+    return tables
+
+
+def apply_bodies(tables: TableStates, version: int, bodies: DataFrame, lookups: DataFrame, tenant: str,
+                 now: dt.datetime | None = None, on_error: str = "quarantine") -> None:
+    """Apply point bodies, then record bodies, that were not applied before; publish all changes together."""
+    fresh = bodies.join(tables.read("applied_bodies"), "body_id", "left_anti")
+    parsed = materialize(parsed_bodies(fresh))
+    endpoints = {r.endpoint for r in parsed.select("endpoint").distinct().collect()}
+    if not endpoints:
+        return
+    change, outcomes = Change(tables, version), []
+    items, invalid = items_of(parsed), []
+    points, records = at_once(materialize, [admitted_points(items), admitted_items(items)])
+    by_point = tables.buckets_of("boreholes", points.select(*POINT).unionByName(records.select(*POINT)))
+    by_record = tables.buckets_of("job_records", records)
+    touched = {name: by_point for name in STATE_TABLES} | {"job_records": by_record, "site_projects": None}
+    state = FieldState({name: tables.read(name, touched[name]) for name in STATE_TABLES}, lookups)
+
+    def keep(result: SyncResult, kind: str, keys: list[str]) -> None:
+        written = at_once(lambda new: change.replace(*new, touched[new[0]]), list(result.states.items()))
+        # Later steps read what this one wrote: records are checked against new points.
+        state.tables.update(zip(result.states, written, strict=True))
+        outcomes.append(result.report.select(
+            F.lit(kind).alias("kind"), *[F.col(k).alias(c) for k, c in zip(keys, OUTCOME_KEY[1:], strict=True)],
+            *POINT, "outcome", "error", *merge.ORDER))
+        invalid.append(result.quarantine)
+
+    if "points" in endpoints:
+        keep(apply_point_items(points, state, tenant), "point", POINT)
+    if "records" in endpoints:
+        keep(apply_record_items(records, state, tenant, now, on_error), "record", merge.LEDGER_KEY)
+    both = by_point | by_record
+    rows = reduce(DataFrame.unionByName, [tables.read("outcomes", both), *outcomes])
+    values = [c for c in rows.columns if c not in OUTCOME_KEY + merge.ORDER]
+    quarantine = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), invalid, tables.initial["quarantine"])
+    added = {"quarantine": quarantine, "body_rejects": rejects_of(parsed), "applied_bodies": parsed.select("body_id")}
+    at_once(lambda write: write(), [
+        lambda: change.replace("outcomes", merge.last_per_key(rows, OUTCOME_KEY, values), both),
+        *[partial(change.add, name, new) for name, new in added.items()]])
+    change.publish()
+
+
+def _sync_job(spark: SparkSession, data_dir: str, endpoint: str, tenant: str, out_dir: str | None, **how) -> DataFrame:
+    tables = synced_tables(spark, data_dir, out_dir or new_run_dir(spark, f"sync_{endpoint}"))
+    t = Tables(spark, data_dir)
+    bodies = t.sync_bodies.where(F.col("endpoint") == endpoint)
+    apply_bodies(tables, tables.next_version(), bodies, t.lookup_entries, tenant, **how)
+    return tables.read("outcomes")
+
+
 def sync_records_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
                      out_dir: str | None = None, now: dt.datetime | None = None,
                      on_error: str = "quarantine") -> DataFrame:
-    """Apply every record body; one outcome row per saved record key."""
-    out_dir = out_dir or new_run_dir(spark, "sync_records")
-    state = FieldState.from_dir(spark, data_dir)
-    bodies = Tables(spark, data_dir).sync_bodies.where(F.col("endpoint") == "records")
-    write_table(body_rejects(bodies), f"{out_dir}/body_rejects")
-    result = apply_records(bodies, state, tenant, now, on_error)
-    commit(result, out_dir, state)
-    return strip_order(result.report)
+    """Apply every record body; one outcome row per saved record key.
+
+    ``out_dir`` keeps the new states (see :func:`synced_tables`). Running again with the same
+    folder applies only bodies that are new since then.
+    """
+    found = _sync_job(spark, data_dir, "records", tenant, out_dir, now=now, on_error=on_error)
+    return found.where(F.col("kind") == "record").select(
+        F.col("key_a").alias("record_type"), F.col("key_b").alias("record_id"), *POINT, "outcome")
 
 
 def sync_points_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
                     out_dir: str | None = None) -> DataFrame:
-    """Apply every point body; one outcome row per saved point key."""
-    out_dir = out_dir or new_run_dir(spark, "sync_points")
-    state = FieldState.from_dir(spark, data_dir)
-    bodies = Tables(spark, data_dir).sync_bodies.where(F.col("endpoint") == "points")
-    write_table(body_rejects(bodies), f"{out_dir}/body_rejects")
-    result = apply_points(bodies, state, tenant)
-    commit(result, out_dir, state)
-    return strip_order(result.report)
+    """Apply every point body; one outcome row per saved point key. ``out_dir`` is as for records."""
+    found = _sync_job(spark, data_dir, "points", tenant, out_dir)
+    return found.where(F.col("kind") == "point").select(*POINT, "outcome", "error")
 
 
 def backfill_parents_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
@@ -332,29 +455,34 @@ def upsert_points_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_
     return _upsert_job(spark, data_dir, tenant, out_dir, "boreholes", build)
 
 
-def _record_upsert(table: str, tenant: str):
+def _record_upsert(name: str, tenant: str):
+    entity = ENTITIES[name]
+
     def build(bodies, state):
-        r = apply_records(bodies.where(F.col("endpoint") == "records"), state, tenant)
-        return r.states[table], r.quarantine
+        admitted = admitted_items(body_items(bodies.where(F.col("endpoint") == "records")))
+        checked = materialize(entity.checked(admitted, state, tenant))
+        invalid = checked.where(F.col("error").isNotNull()).select(
+            "body_id", "position", "record_id", "proj_id", "point_id", "error", F.lit(name).alias("entity"))
+        return entity.merged(checked, state, tenant), invalid
     return build
 
 
 def upsert_geology_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
                        out_dir: str | None = None) -> DataFrame:
     """New master geology state after merging every valid geology item."""
-    return _upsert_job(spark, data_dir, tenant, out_dir, "geology_intervals", _record_upsert("geology_intervals", tenant))
+    return _upsert_job(spark, data_dir, tenant, out_dir, "geology_intervals", _record_upsert("geology", tenant))
 
 
 def upsert_spt_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
                    out_dir: str | None = None) -> DataFrame:
     """New master SPT state after merging every valid SPT item."""
-    return _upsert_job(spark, data_dir, tenant, out_dir, "spt_tests", _record_upsert("spt_tests", tenant))
+    return _upsert_job(spark, data_dir, tenant, out_dir, "spt_tests", _record_upsert("spt", tenant))
 
 
 def upsert_core_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
                     out_dir: str | None = None) -> DataFrame:
     """New master core state after merging every valid core item."""
-    return _upsert_job(spark, data_dir, tenant, out_dir, "core_runs", _record_upsert("core_runs", tenant))
+    return _upsert_job(spark, data_dir, tenant, out_dir, "core_runs", _record_upsert("core", tenant))
 
 
 def upsert_ledger_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -369,11 +497,12 @@ def upsert_ledger_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def upsert_projects_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT,
                         out_dir: str | None = None) -> DataFrame:
-    """New master project state after merging seed-document projects."""
+    """New master project state after merging the seed documents' projects that have an id and a name."""
     out_dir = out_dir or new_run_dir(spark, "upsert_projects")
     t = Tables(spark, data_dir)
-    seeds = seed_document_scan(t.sync_bodies).where(F.col("kind") == "project")
-    seeds = seeds.where(clean_text("proj_id").isNotNull())
+    seeds = seed_document_scan(t.sync_bodies).where(F.col("kind") == "project").select(
+        "body_id", "position", *[clean_text(c).alias(c) for c in ("proj_id", "name", "location", "client", "engineer")])
+    seeds = seeds.where(F.col("proj_id").isNotNull() & F.col("name").isNotNull())
     clients = t.lookup_entries.where((F.col("lut_name") == "Clients") & (F.col("clnt_id") == tenant))
     source = merge.project_source(seeds, clients, tenant)
     state = merge.upsert(t.site_projects, source, merge.PROJECT_KEY, merge.PROJECT_OWNED, {"clnt_id": tenant})

@@ -1,4 +1,5 @@
--- Tenant TN001 master projects after merging seed-document projects (clients unknown to the tenant nulled).
+-- Tenant TN001 master projects after merging the seed documents' projects that have an id and a name
+-- (text trimmed, blanks and clients unknown to the tenant nulled).
 WITH s AS (SELECT * FROM (
 WITH b AS (SELECT DISTINCT ON (body_id) body_id, body FROM sync_bodies WHERE endpoint = 'seed'),
 ok AS (SELECT body_id, body FROM b
@@ -24,9 +25,15 @@ SELECT 'point', body_id, position, k, json_extract_string(r, '$.POINT_ID'), NULL
        json_extract_string(r, '$.Location'), NULL, NULL
 FROM points
 )),
+c AS (SELECT body_id, position,
+             NULLIF(regexp_replace(proj_id, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g'), '') AS proj_id,
+             NULLIF(regexp_replace(name, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g'), '') AS name,
+             NULLIF(regexp_replace(location, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g'), '') AS location,
+             NULLIF(regexp_replace(client, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g'), '') AS client,
+             NULLIF(regexp_replace(engineer, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g'), '') AS engineer
+      FROM s WHERE kind = 'project'),
 p AS (SELECT proj_id, arg_max(struct_pack(n := name, l := location, c := client, e := engineer), (body_id, position)) AS x
-      FROM s WHERE kind = 'project' AND proj_id IS NOT NULL
-        AND regexp_replace(proj_id, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') <> '' GROUP BY proj_id),
+      FROM c WHERE proj_id IS NOT NULL AND name IS NOT NULL GROUP BY proj_id),
 src AS (SELECT proj_id, x.n AS proj_name, x.l AS location,
                CASE WHEN EXISTS (SELECT 1 FROM lookup_entries l WHERE l.lut_name = 'Clients' AND l.clnt_id = 'TN001'
                                  AND l.value = x.c) THEN x.c END AS client, x.e AS engineer FROM p),

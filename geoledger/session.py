@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,7 +36,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a DataFrame that several branches of a job read.
 
     The rows are written once to the shared checkpoint folder, so later steps
@@ -43,3 +45,9 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def at_once(action: Callable, items: list) -> list:
+    """Run a Spark action for each item at the same time, so that small jobs share the cluster."""
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        return list(pool.map(action, items))

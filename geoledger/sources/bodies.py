@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.functions.text import is_blank, loose_json
-from geoledger.session import new_run_dir
+from geoledger.session import materialize, new_run_dir
 from geoledger.sources.tables import Tables
 
 ITEM_ENDPOINTS = {"records": "$.records", "points": "$.points"}
@@ -69,13 +69,13 @@ def parsed_bodies(bodies: DataFrame) -> DataFrame:
     ).withColumn("n_items", F.coalesce(F.size("items"), F.lit(0)))
 
 
-def body_items(bodies: DataFrame) -> DataFrame:
+def items_of(parsed: DataFrame) -> DataFrame:
     """One row per array element of a good body.
 
     Columns: body_id, position (0-based), endpoint, record_type, rec (variant of
     the record object, or null when the element or its record is not an object).
     """
-    p = parsed_bodies(bodies).where(F.col("reason").isNull() & ~F.col("blank"))
+    p = parsed.where(F.col("reason").isNull() & ~F.col("blank"))
     e = p.select("body_id", "endpoint", F.posexplode("items").alias("position", "e"))
     records = F.col("endpoint") == "records"
     e = e.withColumn("_obj", is_object(F.col("e"))).withColumn(
@@ -93,32 +93,41 @@ def body_items(bodies: DataFrame) -> DataFrame:
     )
 
 
-def body_rejects(bodies: DataFrame) -> DataFrame:
+def rejects_of(parsed: DataFrame) -> DataFrame:
     """Malformed record and point bodies with the reason they were refused."""
-    return parsed_bodies(bodies).where(F.col("reason").isNotNull()).select(
+    return parsed.where(F.col("reason").isNotNull()).select(
         "body_id", "endpoint", "device_id", "received_at", "reason"
     )
 
 
-def sync_batch_scan(bodies: DataFrame) -> DataFrame:
-    """Items of record and point bodies as compact JSON text."""
-    return body_items(bodies).select(
-        "body_id", "position", "endpoint", "record_type", F.to_json("rec").alias("item")
-    )
+def body_items(bodies: DataFrame) -> DataFrame:
+    """Items of record and point bodies that nothing else of the log is needed with."""
+    return items_of(parsed_bodies(bodies))
 
 
-def write_rejects(bodies: DataFrame, out_dir: str) -> str:
-    """Write the rejects table of malformed bodies; returns its path."""
-    path = f"{out_dir}/body_rejects"
-    body_rejects(bodies).write.mode("errorifexists").parquet(path)
-    return path
+def body_rejects(bodies: DataFrame) -> DataFrame:
+    return rejects_of(parsed_bodies(bodies))
+
+
+def items_as_text(items: DataFrame) -> DataFrame:
+    """Items with their record as compact JSON text."""
+    return items.select("body_id", "position", "endpoint", "record_type", F.to_json("rec").alias("item"))
+
+
+def sync_batch_scan(bodies: DataFrame) -> DataFrame:
+    """Items of record and point bodies as compact JSON text."""
+    return items_as_text(body_items(bodies))
 
 
 def sync_batch_scan_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack record and point bodies; malformed bodies go to a rejects table."""
-    bodies = Tables(spark, data_dir).sync_bodies
-    write_rejects(bodies, out_dir or new_run_dir(spark, "sync_batch_scan"))
-    return sync_batch_scan(bodies)
+    """Unpack record and point bodies; malformed bodies go to a rejects table.
+
+    The log is read and parsed once, for both.
+    """
+    parsed = materialize(parsed_bodies(Tables(spark, data_dir).sync_bodies))
+    folder = out_dir or new_run_dir(spark, "sync_batch_scan")
+    rejects_of(parsed).write.mode("errorifexists").parquet(f"{folder}/body_rejects")
+    return items_as_text(items_of(parsed))
 
 
 # ---------------------------------------------------------------- seed documents

@@ -9,8 +9,9 @@ anywhere:
   to those after the (possibly newer) latest success, each event id once;
 * per session: earliest login, latest event, earliest logout.
 
-The states are versioned tables committed per batch id, so a restarted stream
-resumes from its checkpoint and a replayed batch is skipped.
+A micro-batch reads and writes only the buckets of the accounts and sessions in it and
+publishes them under its batch id, so a restarted stream resumes from its checkpoint
+and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.operators.access import SESSION_DAYS, STATE_COLUMNS, unique_events
-from geoledger.session import new_run_dir, shared_dir
+from geoledger.session import at_once, materialize, new_run_dir
 from geoledger.sources.tables import Tables
-from geoledger.streaming.state import VersionedTables
+from geoledger.states import Change, TableStates
 from geoledger.streaming.sync_stream import stream_source
 
 TS = "timestamp_ntz"
@@ -32,6 +33,8 @@ EMPTY = {
     "sessions": f"session_id string, started_at {TS}, last_seen_at {TS}, revoked_at {TS}",
 }
 
+KEYS = {"last_ok": ["account_id"], "failures": ["account_id"], "accounts": ["account_id"], "sessions": ["session_id"]}
+
 
 def merge_batch(tables: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
     """New account and session states after folding in one batch of events."""
@@ -84,24 +87,28 @@ def streaming_access_state(spark: SparkSession, data_dir: str, work_dir: str,
                            source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the event stream over its current input; return the account and session state."""
     events = Tables(spark, data_dir).auth_events
-    store = VersionedTables(spark, f"{work_dir}/state",
-                            {k: spark.createDataFrame([], v) for k, v in EMPTY.items()})
+    tables = TableStates(spark, f"{work_dir}/state", {k: spark.createDataFrame([], v) for k, v in EMPTY.items()}, KEYS)
     reader = spark.readStream.schema(events.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source or stream_source(data_dir, "auth_events"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if store.committed(batch_id):
+        if batch_id in tables.versions:
             return
-        shared_dir(spark)
-        store.commit(batch_id, merge_batch(store.current(), batch.checkpoint(eager=True)))
+        batch = materialize(batch)
+        touched = {name: tables.buckets_of(name, batch) for name in ("accounts", "sessions")}
+        touched |= dict.fromkeys(("last_ok", "failures"), touched["accounts"])
+        merged = merge_batch({name: tables.read(name, touched[name]) for name in KEYS}, batch)
+        change = Change(tables, batch_id)
+        at_once(lambda new: change.replace(*new, touched[new[0]]), list(merged.items()))
+        change.publish()
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return state_rows(store.current())
+    return state_rows({name: tables.read(name) for name in KEYS})
 
 
 def streaming_access_state_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Apply record and point bodies continuously as they arrive.
 
-The body log is read as a file stream. Each micro-batch drops bodies already
-applied, applies its point bodies as the point sync does and then its record
-bodies as the record sync does, and commits the changed table states under its
-batch id. Conflicts between items are settled by body id and array position
-(kept on every written row), never by arrival, so a late body cannot overwrite
-a newer item. The report of outcomes per key is itself a versioned table.
+The body log is read as a file stream. Each micro-batch applies the bodies not seen
+before, points first, and publishes the changed buckets of all tables under its batch
+id, so a replayed batch changes nothing. Conflicts between items are settled by body id
+and array position (kept on every written row), never by arrival, so a late body
+cannot overwrite a newer item.
 """
 
 from __future__ import annotations
@@ -13,20 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from geoledger.operators import merge
 from geoledger.operators.readback import DEFAULT_TENANT
-from geoledger.plans.sync import FieldState, STATE_TABLES, apply_points, apply_records
-from geoledger.session import new_run_dir, shared_dir
-from geoledger.sources.bodies import body_rejects
+from geoledger.plans.sync import OUTCOME_KEY, apply_bodies, synced_tables
+from geoledger.session import new_run_dir
 from geoledger.sources.tables import Tables, table_path
-from geoledger.streaming.state import VersionedTables
-
-REPORT_KEY = ["kind", "key_a", "key_b"]
-REPORT_SCHEMA = ("kind string, key_a string, key_b string, outcome string, "
-                 "_body_id bigint, _position int")
-APPLIED_SCHEMA = "body_id bigint"
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -34,73 +24,31 @@ def stream_source(data_dir: str, name: str) -> str:
     return table_path(data_dir, name).replace(".parquet", "*.parquet")
 
 
-def _merged_report(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return merge.last_per_key(both, REPORT_KEY, ["outcome"])
-
-
-def apply_micro_batch(spark: SparkSession, store: VersionedTables, bodies: DataFrame, batch_id: int,
-                      lookups: DataFrame, tenant: str, now: dt.datetime | None, out_dir: str) -> None:
-    if store.committed(batch_id):
-        return
-    shared_dir(spark)
-    tables = store.current()
-    applied = tables["applied_bodies"]
-    fresh = bodies.dropDuplicates(["body_id"]).join(applied, "body_id", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    state = FieldState({n: tables[n] for n in STATE_TABLES}, lookups)
-    pts = apply_points(fresh.where(F.col("endpoint") == "points"), state, tenant)
-    # Points first: records validate against the points this batch just wrote.
-    changed: dict[str, DataFrame | str] = {}
-    for name, df in pts.states.items():
-        path = store.new_path(batch_id, f"points_phase_{name}")
-        df.drop("action").write.mode("errorifexists").parquet(path)
-        changed[name] = path
-    points_state = {n: spark.read.parquet(p) for n, p in changed.items()}
-    state = FieldState({**state.tables, **points_state}, lookups)
-    recs = apply_records(fresh.where(F.col("endpoint") == "records"), state, tenant, now)
-    for name, df in recs.states.items():
-        changed[name] = df.drop("action")
-    point_rows = pts.report.select(
-        F.lit("point").alias("kind"), F.col("proj_id").alias("key_a"), F.col("point_id").alias("key_b"),
-        "outcome", *merge.ORDER)
-    record_rows = recs.report.select(
-        F.lit("record").alias("kind"), F.col("record_type").alias("key_a"), F.col("record_id").alias("key_b"),
-        "outcome", *merge.ORDER)
-    changed["report"] = _merged_report(tables["report"], point_rows.unionByName(record_rows))
-    changed["applied_bodies"] = applied.unionByName(fresh.select("body_id"))
-    changed["body_rejects"] = tables["body_rejects"].unionByName(body_rejects(fresh))
-    store.commit(batch_id, changed)
-
-
 def streaming_sync(spark: SparkSession, data_dir: str, work_dir: str, tenant: str = DEFAULT_TENANT,
                    source: str | None = None, max_files_per_trigger: int | None = None,
                    now: dt.datetime | None = None) -> DataFrame:
     """Run the body stream to the end of its current input and return the outcomes.
 
-    ``work_dir`` holds the stream checkpoint and the versioned states; running
+    ``work_dir`` holds the stream checkpoint and the synced tables; running
     again with the same folder resumes where the last run stopped.
     """
     t = Tables(spark, data_dir)
-    initial = {n: getattr(t, n) for n in STATE_TABLES}
-    initial["report"] = spark.createDataFrame([], REPORT_SCHEMA)
-    initial["applied_bodies"] = spark.createDataFrame([], APPLIED_SCHEMA)
-    initial["body_rejects"] = body_rejects(t.sync_bodies.limit(0))
-    store = VersionedTables(spark, f"{work_dir}/state", initial)
-    lookups = t.lookup_entries
+    tables = synced_tables(spark, data_dir, f"{work_dir}/state")
+    tables.settle()
     reader = spark.readStream.schema(t.sync_bodies.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source or stream_source(data_dir, "sync_bodies"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_micro_batch(spark, store, batch, batch_id, lookups, tenant, now, work_dir)
+        if batch_id not in tables.versions:
+            apply_bodies(tables, batch_id, batch, t.lookup_entries, tenant, now)
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.current()["report"].select("kind", "key_a", "key_b", "outcome")
+    return tables.read("outcomes").select(*OUTCOME_KEY, "outcome")
 
 
 def streaming_sync_job(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_TENANT) -> DataFrame:

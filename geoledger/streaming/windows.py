@@ -1,9 +1,10 @@
 """Windowed stream metrics: failed-login bursts and hourly body arrivals.
 
 Both are event-time tumbling windows with a watermark that bounds the state
-kept for late events. Windows are emitted in update mode and merged into a
-versioned table by window key, so each table always holds the latest count of
-every window, including windows still open when the input ends.
+kept for late events. Each micro-batch appends the windows that it changed, with its
+batch id, to a table; of a window that was appended more than once, the last row
+counts. Finished windows are thus never written again, and windows still open
+when the input ends are there as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from geoledger.functions.text import is_blank, loose_json, utc_instant, utc_wall
 from geoledger.session import new_run_dir
 from geoledger.sources.bodies import is_object
 from geoledger.sources.tables import Tables
-from geoledger.streaming.state import VersionedTables
+from geoledger.states import Change, TableStates
 from geoledger.streaming.sync_stream import stream_source
 
 BURST_THRESHOLD = 5
@@ -27,22 +28,24 @@ ARRIVAL_LATENESS = "31 days"
 
 def _run_windowed(spark: SparkSession, stream: DataFrame, work_dir: str, key: list[str],
                   empty_schema: str, keep=None) -> DataFrame:
-    """Drive an update-mode aggregation and merge each batch into a versioned table."""
-    store = VersionedTables(spark, f"{work_dir}/state", {"windows": spark.createDataFrame([], empty_schema)})
-    cols = [f.split(" ")[0] for f in empty_schema.split(", ")]
+    """Drive an update-mode aggregation, append each batch's windows and return the latest of each."""
+    tables = TableStates(spark, f"{work_dir}/state",
+                         {"windows": spark.createDataFrame([], f"{empty_schema}, batch bigint")}, {})
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if store.committed(batch_id):
-            return
-        new = batch.select(*cols)
-        old = store.current()["windows"].join(new.select(*key), key, "left_anti")
-        store.commit(batch_id, {"windows": old.unionByName(new)})
+        if batch_id not in tables.versions:
+            change = Change(tables, batch_id)
+            change.add("windows", batch.withColumn("batch", F.lit(batch_id)))
+            change.publish()
 
     query = (stream.writeStream.outputMode("update").foreachBatch(each)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    out = store.current()["windows"]
+    rows = tables.read("windows")
+    values = [c for c in rows.columns if c not in key + ["batch"]]
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("last"))
+    out = last.select(*[F.col(c) if c in key else F.col(f"last.{c}").alias(c) for c in rows.columns if c != "batch"])
     return out.where(keep) if keep is not None else out
 
 
@@ -77,17 +80,21 @@ def failed_login_bursts(spark: SparkSession, data_dir: str, work_dir: str, sourc
 
 
 def body_shape(bodies: DataFrame) -> DataFrame:
-    """Per body: its array item count and whether it is malformed (blank is not)."""
+    """Per body: how many array items it holds and whether it is malformed (blank is not).
+
+    A seed document's items are its projects and the points of all its projects.
+    """
     v = loose_json("body")
     ep = F.col("endpoint")
-    arr = (F.when(ep == "records", F.try_variant_get(v, "$.records", "array<variant>"))
-           .when(ep == "points", F.try_variant_get(v, "$.points", "array<variant>"))
-           .when(ep == "seed", F.when(F.try_variant_get(v, "$.points", "map<string,variant>").isNotNull(),
-                                      F.try_variant_get(v, "$.projects", "array<variant>"))))
+    points = F.try_variant_get(v, "$.points", "map<string,variant>")
+    per_project = F.transform(F.map_values(points), lambda p: F.array_size(F.try_variant_get(p, "$", "array<variant>")))
+    seeded = F.aggregate(per_project, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    items = (F.when(ep == "records", F.array_size(F.try_variant_get(v, "$.records", "array<variant>")))
+             .when(ep == "points", F.array_size(F.try_variant_get(v, "$.points", "array<variant>")))
+             .when(ep == "seed", F.array_size(F.try_variant_get(v, "$.projects", "array<variant>")) + seeded))
     blank = is_blank("body")
-    bad = ~blank & (v.isNull() | ~is_object(v) | arr.isNull())
-    return bodies.withColumn(
-        "items", F.when(bad | blank, F.lit(0)).otherwise(F.size(arr)).cast("bigint")).withColumn(
+    bad = ~blank & (v.isNull() | ~is_object(v) | items.isNull())
+    return bodies.withColumn("items", F.when(bad | blank, F.lit(0)).otherwise(items).cast("bigint")).withColumn(
         "bad", bad.cast("bigint"))
 
 

@@ -40,3 +40,11 @@ def test_arrivals_match_batch_windows(spark, sf001, scratch):
         F.count(F.lit(1)).alias("bodies"), F.sum("items").alias("items"), F.sum("bad").alias("bad_bodies"))
     cols = ["endpoint", "window_start", "bodies", "items", "bad_bodies"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_seed_items_are_projects_and_points(spark):
+    # Bodies made up for the test.
+    rows = [("seed", '{"projects": [1, 2], "points": {"A": [1, 2, 3], "B": [], "C": 5}}'), ("seed", '{"projects": [1]}'),
+            ("seed", '{"projects": [], "points": {}}'), ("points", '{"points": [1]}'), ("records", " "), ("records", "[]")]
+    found = body_shape(spark.createDataFrame(rows, "endpoint string, body string")).select("items", "bad").collect()
+    assert [tuple(r) for r in found] == [(5, 0), (0, 1), (0, 0), (1, 0), (0, 0), (0, 1)]
