@@ -295,23 +295,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def commit(result: SyncResult, out_dir: str, state: FieldState | None = None) -> FieldState | None:
-    """Write new states, quarantine and report under ``out_dir``.
-
-    Returns the state that later steps read, with the written tables in place.
-    """
-    written = {}
-    for name, df in result.states.items():
-        written[name] = write_table(df.drop("action") if "action" in df.columns else df, f"{out_dir}/{name}")
-    if result.quarantine is not None:
-        write_table(result.quarantine, f"{out_dir}/quarantine")
-    if result.report is not None:
-        result.report = write_table(result.report, f"{out_dir}/report")
-    if state is None:
-        return None
-    return FieldState({**state.tables, **written}, state.lookups)
-
-
 def strip_order(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in merge.ORDER if c in df.columns])
 

@@ -172,3 +172,21 @@ def test_built_in_hole_types_fill_in_for_an_empty_lookup(spark, sf0001):
     assert offered_hole_types(lookups).collect() == hole_types(lookups).collect()
     found = offered_hole_types(lookups.where("lut_name = 'Rig'")).collect()
     assert [(r.value, r.description) for r in found] == BUILT_IN_HOLE_TYPES
+
+
+def test_reject_report_counts_items_by_first_failed_rule(spark, sf0001, scratch):
+    data = field_folder(spark, f"{scratch}/data", sf0001)
+    log = read_table(spark, data, "sync_bodies")
+    records = body(2, ("geology", {"id": "a", "top": 2, "base": 1}), ("geology", {"id": "b", "top": 2, "base": 1}),
+                   ("spt", {"id": "c", "POINT_ID": "none", "top": 1}), ("core", {"top": 1}), ("photo", {"id": "d"}))
+    points = {"points": [{"PROJ_ID": " P ", "POINT_ID": "B1", "Type": "no such type"}, {"PROJ_ID": "P"},
+                         {"PROJ_ID": "Q", "POINT_ID": "B1"}]}
+    rows = [records, (3, T0, "points", "tablet", json.dumps(points)), (4, T0, "records", "tablet", "{")]
+    names = ("body_id", "received_at", "endpoint", "device_id", "body")
+    rows = [tuple(dict(zip(names, r, strict=True))[c] for c in log.columns) for r in rows]
+    bodies = spark.createDataFrame(rows, log.schema)
+    found = {tuple(r) for r in preview.sync_reject_report(bodies, FieldState.from_dir(spark, data)).collect()}
+    assert found == {
+        ("geology", "P", "base_not_above_top", 2), ("spt", "P", "point_not_found", 1), ("core", "P", "not admitted", 1),
+        ("point", "P", "type_unknown", 1), ("point", "P", "not admitted", 1), ("point", "Q", "project_not_found", 1),
+        ("body", None, "malformed body", 1)}
