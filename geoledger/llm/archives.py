@@ -13,12 +13,14 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
 from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,10 +34,10 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a URI."""
+    """File system and path of a URI, also under the scheme names that Hadoop has for S3."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 @dataclass
@@ -92,12 +94,15 @@ def zip_members(file) -> dict[str, Member]:
     return members
 
 
-def record_bytes(page_id: int | None, url: str | None, digest: str, size: int, first: int | None, payload: bytes) -> bytes:
+def record_bytes(
+    page_id: int | None, url: str | None, digest: str, size: int, first: int | None, payload: bytes, date: str
+) -> bytes:
     """One WARC record; ``first`` names the record whose payload a revisit repeats."""
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if first is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {size}",
     ]
@@ -155,6 +160,8 @@ def write_archives(
     repeats = (F.octet_length("payload") >= min_revisit_bytes) & (F.col("first") < F.col("page_id"))
     rows = rows.join(first, "digest").withColumn("first", F.when(repeats, F.col("first")))
 
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         data, index = io.BytesIO(), []
@@ -180,7 +187,7 @@ def write_archives(
                 number, payload = page_id.as_py(), payload.as_py()
                 digest = b32encode(bytes.fromhex(digest.as_py())).decode()
                 record = record_bytes(
-                    number, url.as_py(), digest, len(payload), earlier.as_py(), payload
+                    number, url.as_py(), digest, len(payload), earlier.as_py(), payload, date
                 )
                 at = data.tell()
                 data.write(gzip.compress(record, 1, mtime=0))
@@ -237,7 +244,9 @@ def read_archives(archives: DataFrame, *, range_bytes: int = 4 << 20) -> DataFra
     pieces = archives.select("path").distinct().mapInArrow(
         ranges, "path string, start bigint, lengths array<bigint>"
     )
-    return pieces.repartition("path", "start").mapInArrow(
+    # The rows are few and small, but each stands for megabytes to read: a stated number keeps them apart.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, "path", "start").mapInArrow(
         records,
         "page_id bigint, url string, payload_bytes bigint, payload_digest string,"
         " record_type string, refers_to bigint, payload binary",

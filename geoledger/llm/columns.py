@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -33,11 +34,19 @@ def appended(df: DataFrame, keep: list[str], name: str, kind: str) -> StructType
     return StructType([df.schema[c] for c in keep] + [StructField(name, added)])
 
 
+def give_memory_back() -> None:
+    """Return freed memory to the system, which a Python worker would else keep while it waits for more tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut batches into smaller ones, so that a task holds few Python objects at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        give_memory_back()
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:

@@ -16,10 +16,11 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm.columns import appended, binary_text, free_name, groups_of_batches, quoted
+from geoledger.llm.columns import binary_text, give_memory_back, quoted
 from geoledger.sources.tables import read_table
 
 # Words are runs of digits, ASCII letters (folded to lower case) and non-ASCII characters.
@@ -215,6 +216,26 @@ def merged(one: dict, other: dict | None) -> dict:
     }
 
 
+def shards(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Cut an array of texts where another ``size`` bytes are full."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // size
+    edges = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:], strict=False):
+        yield texts[start:end]
+
+
+def searched(windows: Windows, shard_bytes: int):
+    """A Spark function from texts, and what other windows found in them, to their overlap."""
+
+    @F.arrow_udf(OVERLAP)
+    def search(texts: pa.Array, before: pa.Array) -> pa.Array:
+        found = [row for shard in shards(texts, shard_bytes) for row in windows.overlaps(shard.to_pylist())]
+        give_memory_back()
+        return pa.array(list(map(merged, found, before.to_pylist())), OVERLAP_ARROW)
+
+    return search
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -243,34 +264,19 @@ def benchmark_overlap(
     empty benchmark nothing is hit. A column named ``into`` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
-    body = free_name([*keep, into], "body")
     items = benchmark.select(
         F.col("item_id").alias("item"), F.col("text").cast("binary").alias("text")
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil(size / benchmark_bytes) or 1
-    df = docs.select(*map(quoted, keep), binary_text(docs, text).alias(body))
+    found = None
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         windows = Windows([(r.item, None if r.text is None else bytes(r.text)) for r in chosen], window)
-        last = part == parts - 1
-
-        def search(
-            batches: Iterator[pa.RecordBatch], windows=windows, first=part == 0, last=last
-        ) -> Iterator[pa.RecordBatch]:
-            for table in groups_of_batches(batches, body, shard_bytes):
-                found = windows.overlaps(table.column(body).to_pylist())
-                if not first:
-                    found = list(map(merged, found, table.column(into).to_pylist()))
-                columns = {c: table.column(c) for c in keep}
-                columns[into] = pa.array(found, OVERLAP_ARROW)
-                if not last:
-                    columns[body] = table.column(body)
-                yield from pa.table(columns).combine_chunks().to_batches()
-
-        schema = appended(docs, keep, into, OVERLAP)
-        df = df.mapInArrow(search, schema if last else schema.add(body, "binary"))
-    return df
+
+        before = F.lit(None).cast(OVERLAP) if found is None else found
+        found = searched(windows, shard_bytes)(binary_text(docs, text), before)
+    return docs.select(*map(quoted, keep), found.alias(into))
 
 
 def contaminated(overlap: str):

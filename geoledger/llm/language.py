@@ -12,7 +12,7 @@ multiplied once after training; a document then needs one table look-up per n-gr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm.columns import appended, binary_text, free_name, groups_of_batches, quoted
+from geoledger.llm.columns import binary_text, give_memory_back, quoted
 from geoledger.sources.tables import read_table
 
 ORDERS = (2, 3, 4)
@@ -91,17 +91,19 @@ def train(
 ) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent over text fragments.
 
-    Every eighth text is left out and sets the temperature.
+    Every eighth text of a language is left out and sets the temperature.
     """
     languages = sorted({label for _, label in samples})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
     pieces: tuple[list, list] = ([], [])
-    for number, (text, label) in enumerate(samples):
+    seen: Counter[str] = Counter()
+    for text, label in samples:
+        seen[label] += 1
         for start in range(0, len(text), fragment):
             grams = np.concatenate(subwords(text[start : start + fragment]))
-            held = number % 8 == 7
+            held = seen[label] % 8 == 0
             pieces[held].append((grams, languages.index(label)))
     embeddings = rng.normal(0, 1 / dimensions, (BUCKETS, dimensions))
     heads, bias = np.zeros((dimensions, len(languages))), np.zeros(len(languages))
@@ -172,24 +174,20 @@ def identify_language(
     same result each. A column named ``into`` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
-    body = free_name([*keep, into], "body")
     letters = F.col(quoted(text)).cast("string").rlike(r"\p{L}")
-    df = docs.select(*map(quoted, keep), F.when(letters, binary_text(docs, text)).alias(body))
-
-    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups_of_batches(batches, body, 1):
-            found = []
-            for value in table.column(body).to_pylist():
-                language, score = UNKNOWN, 0.0
-                if value is not None and model.languages:
-                    language, score = model.predict(value)
-                found.append((language, score, language == UNKNOWN or score < min_score))
-            columns = {c: table.column(c) for c in keep}
-            rows = [dict(zip(("language", "score", "rejected"), row, strict=True)) for row in found]
-            columns[into] = pa.array(rows, GUESS_ARROW)
-            yield from pa.table(columns).combine_chunks().to_batches()
-
-    return df.mapInArrow(guess, appended(docs, keep, into, GUESS))
+
+    @F.arrow_udf(GUESS)
+    def guess(bodies: pa.Array) -> pa.Array:
+        found = []
+        for body in bodies:
+            language, score = UNKNOWN, 0.0
+            if body.is_valid and model.languages:
+                language, score = model.predict(body.as_py())
+            found.append((language, score, language == UNKNOWN or score < min_score))
+        give_memory_back()
+        return pa.array([dict(zip(GUESS_ARROW.names, row, strict=True)) for row in found], GUESS_ARROW)
+
+    return docs.select(*map(quoted, keep), guess(F.when(letters, binary_text(docs, text))).alias(into))
 
 
 def left_out(id_column: str = "doc_id"):

@@ -12,7 +12,6 @@ their words, are verified one by one.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from geoledger.llm.columns import appended, binary_text, free_name, quoted, slices
+from geoledger.llm.columns import binary_text, free_name, give_memory_back, quoted, slices
 from geoledger.llm.hashing import BYTE_VALUES, POWER, mixed
 from geoledger.session import new_run_dir
 from geoledger.sources.tables import read_table
@@ -251,7 +250,7 @@ def repeated_starts(
     *,
     length: int,
     in_words: bool = False,
-    sort_windows: int = 400_000,
+    sort_windows: int = 100_000,
 ) -> DataFrame:
     """Runs of repeated windows: ``id``, ``mark``, ``first`` and ``last`` start.
 
@@ -259,7 +258,7 @@ def repeated_starts(
     of the text) name columns of ``docs``. Starts and ``length`` count bytes, or words. Its other columns are carried along, so that
     Spark shuffles the texts once for this step and the caller's own join.
     """
-    gram, piece = (8, 1 << 18) if in_words else (64, 1 << 21)  # a piece is some 2 MB of text
+    gram, piece = (8, 1 << 16) if in_words else (64, 1 << 19)  # a piece is some 0.5 MB of text
     rows = docs.select(F.col(number).alias("id"), F.col(mark).alias("mark"), F.col(data).alias("body"))
     rows = rows.where(F.octet_length("body") >= length)
 
@@ -316,7 +315,7 @@ def repeated_starts(
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 200):
             columns = (batch.column(c).to_pylist() for c in (number, mark, data, places))
             for row, tag, body, cuts in zip(*columns, strict=True):
                 text = symbols(body, in_words)
@@ -338,6 +337,7 @@ def repeated_starts(
             taken = group.select(["id", "mark"]).take(pa.array(text)).combine_chunks()
             taken = taken.append_column("first", pa.array(start + first[text]))
             yield from taken.append_column("last", pa.array(last + first[text])).to_batches()
+            give_memory_back()
 
     pieces = docs.join(wanted, [number, mark]).mapInArrow(
         fetch, f"id bigint, mark bigint, {place}, key bigint, single boolean, body binary"
@@ -417,29 +417,29 @@ def without_repeats(
     )
     joined = full.join(spans, [number, mark], "left")
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rest, cuts = [], []
-            for value, starts in zip(*(batch.column(c).to_pylist() for c in (data, runs)), strict=True):
-                spans: list[dict] = []
-                for run in starts or ():
-                    if spans and run["first"] <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(spans[-1]["end"], run["last"] + length)
-                    else:
-                        spans.append({"start": run["first"], "end": run["last"] + length})
-                if spans and in_words:
-                    places = [w.span() for w in WORD.finditer(value)]
-                    spans = [{"start": places[s["start"]][0], "end": places[s["end"] - 1][1]} for s in spans]
-                edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(value)]
-                rest.append(b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                cuts.append({"n_bytes": len(value), "n_removed": len(value) - len(rest[-1]), "spans": spans})
-            columns = [batch.column(c) for c in keep]
-            yield pa.record_batch(
-                [*columns, pa.array(rest, pa.binary()), pa.array(cuts, CUT_ARROW)], [*keep, body, into]
-            )
-
-    schema = appended(docs, keep, body, "binary")
-    return joined.mapInArrow(remove, schema.add(appended(docs, [], into, CUT)[into]))
+    @F.arrow_udf(f"struct<body: binary, cut: {CUT}>")
+    def remove(values: pa.Array, found: pa.Array) -> pa.Array:
+        rest, cuts = [], []
+        for value, starts in zip(values, found, strict=True):
+            value, spans = value.as_py(), []
+            for run in starts.as_py() or ():
+                if spans and run["first"] <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(spans[-1]["end"], run["last"] + length)
+                else:
+                    spans.append({"start": run["first"], "end": run["last"] + length})
+            if spans and in_words:
+                places = [w.span() for w in WORD.finditer(value)]
+                spans = [{"start": places[s["start"]][0], "end": places[s["end"] - 1][1]} for s in spans]
+            edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(value)]
+            rest.append(b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            cuts.append({"n_bytes": len(value), "n_removed": len(value) - len(rest[-1]), "spans": spans})
+        give_memory_back()
+        return pa.StructArray.from_arrays([pa.array(rest, pa.binary()), pa.array(cuts, CUT_ARROW)], ["body", "cut"])
+
+    result = free_name([*full.columns, body, into], "result")
+    return joined.select(*map(quoted, keep), remove(data, runs).alias(result)).select(
+        *map(quoted, keep), F.col(f"{result}.body").alias(body), F.col(f"{result}.cut").alias(into)
+    )
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm.columns import binary_text, free_name, quoted, remove_folder, slices
+from geoledger.llm.columns import binary_text, free_name, give_memory_back, quoted, remove_folder, slices
 from geoledger.llm.components import EDGES, connected_components, forest
 from geoledger.llm.hashing import lower_ascii, mixed, word_hashes
 from geoledger.session import materialize, new_run_dir
@@ -239,6 +239,7 @@ def similar_documents(
             if found:
                 yield edge_batch(found)
                 found = []
+                give_memory_back()
         if held:
             yield edge_batch([compare(held)])
 
@@ -251,8 +252,11 @@ def similar_documents(
             .mapInArrow(link, EDGES)
         )
 
-    components = connected_components(meet(block_meetings(members)))
-    apart = materialize(still_apart(members, components, block))
+    # Most documents have a group, so their sets are merged with the groups at every size.
+    components = connected_components(meet(block_meetings(members).hint("merge")))
+    # Read back from a file, the few that are left have a known size, by which Spark picks the join.
+    still_apart(members, components, block).write.parquet(f"{folder}/apart")
+    apart = docs.sparkSession.read.parquet(f"{folder}/apart")
     if not apart.isEmpty():
         known = components.withColumnRenamed("component", "lower")
         components = connected_components(meet(guest_meetings(apart)).unionByName(known))

@@ -274,7 +274,7 @@ def toxicity_model(
     docs: DataFrame, labels: DataFrame, toxic: int = 1000, clean: int = 3000
 ) -> ToxicityModel:
     """Train on at most about ``toxic`` and ``clean`` labelled documents of either kind."""
-    return train(labelled_sample(docs.where(~left_out()), labels, toxic, clean))
+    return train(labelled_sample(docs, labels.where(~left_out()), toxic, clean))
 
 
 def document_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

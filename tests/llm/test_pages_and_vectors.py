@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from geoledger.llm.archives import read_archives, write_archives, zip_members
+from geoledger.llm.archives import record_bytes, read_archives, write_archives, zip_members
 from geoledger.llm.embeddings import near_duplicates
 from geoledger.llm.webtext import main_text, text_blocks
 
@@ -107,3 +107,11 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(901, 906))
     assert (found[906].n_links, found[907].component_id) == (1, 906)
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_records_carry_the_headers_that_readers_need():
+    record = record_bytes(3, "http://a.example/ b", "D" * 32, 2, None, b"hi", "2025-01-02T03:04:05Z")
+    head = record.split(b"\r\n\r\n")[0].decode().split("\r\n")
+    names = {line.split(": ")[0] for line in head[1:]}
+    assert head[0] == "WARC/1.1"
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= names

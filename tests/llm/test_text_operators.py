@@ -286,3 +286,12 @@ def test_empty_tables(documents, spark):
     assert text_likelihood(empty, F.lit(True)).count() == 0
     assert pack_sequences(empty, F.length("text")).count() == 0
     assert identify_language(documents([(1, "a b")]), train([])).first().guess.rejected
+
+
+def test_languages_with_few_texts_are_learned():
+    # Texts made up for the test, of which any may come eighth in the sample.
+    common = [(f"the cat and the dog number {i} went home".encode(), "en") for i in range(12)]
+    rare = ("żółć gęśl jaźń ".encode() * 150, "pl")
+    for place in range(9):
+        model = train([*common[:place], rare, *common[place:]])
+        assert model.predict(rare[0])[0] == "pl"
