@@ -60,20 +60,21 @@ def repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Characters that a cut splits are dropped, and ``n_chars`` follows the text.
     """
-    rest, cut = free_name(docs.columns, "rest"), free_name(docs.columns, "cut")
-    text = F.col(rest).cast("string")
+    rest, cut, known = (free_name(docs.columns, name) for name in ("rest", "cut", "known"))
+    others = [c for c in docs.columns if c.lower() != "text"]
+    marked = docs.withColumn(known, F.col("text").isNotNull())
+    # The text comes back from its bytes, so that it is not shuffled twice.
+    found = without_repeats(marked, length=51, in_words=True, keep=[*others, known], body=rest, into=cut)
+    text, touched = F.col(rest).cast("string"), F.col(f"{cut}.n_removed") > 0
     whole = F.when(F.is_valid_utf8(text), text).otherwise(
         F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
     )
-    touched = F.col(f"{cut}.n_removed") > 0
-    found = without_repeats(docs, length=51, in_words=True, body=rest, into=cut).withColumn(
-        "text", F.when(touched, whole).otherwise(F.col("text"))
-    )
+    found = found.withColumn("text", F.when(touched, whole).when(F.col(known), text))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         length = F.when(touched, F.char_length("text").cast(kind)).otherwise(F.col("n_chars"))
         found = found.withColumn("n_chars", length)
-    return found.where(~touched | F.col("text").rlike(r"\S")).drop(rest, cut)
+    return found.where(~touched | F.col("text").rlike(r"\S")).select(*map(quoted, docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
