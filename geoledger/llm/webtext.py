@@ -4,8 +4,7 @@ Markup decides first: what stands in an ``article`` or ``main`` element is main
 text, except menus, headers, footers, sidebars, notices, adverts, forms and
 comments in it. On pages without such an element nothing but repetition tells
 boilerplate apart. Long word sequences that several pages of a host share are
-found by their hashes, and blocks covered by them are removed, so that only what is
-unique to a page stays.
+found by their hashes and cut out, so that only what is unique to a page stays.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"(?<![\w:-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ATTRIBUTE = re.compile(r"(?<![\w:-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 # Elements that start and end a block of text.
 BLOCKS = set(
     """address article aside blockquote body center dd details dialog dir div dl dt fieldset
@@ -52,6 +51,17 @@ complementary contentinfo cookie cookies disclaimer footer header menu nav navba
 newsletter notice notices popup promo promoted related search share sharing sidebar social
 sponsor sponsored subscribe toolbar widget""".split()
 )
+# In main text an id is mostly the target of links to a section, whatever its name, except for these.
+MARKED_IDS = {"comment", "comments"}
+
+
+def is_marked(attributes: str, in_main: bool) -> bool:
+    """Whether an element's class, role or id names it as something other than main text."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        marks = MARKED_IDS if in_main and name.lower() == "id" else MARKS
+        if not marks.isdisjoint(value.strip("\"'").lower().split()):
+            return True
+    return False
 
 
 def text_blocks(html: str) -> list[tuple[str, bool]]:
@@ -89,8 +99,7 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
         if tag not in NESTED:
             continue
         if not token["end"]:
-            values = ATTRIBUTE.findall(token["attributes"])
-            named = not MARKS.isdisjoint(" ".join(v.strip("\"'") for v in values).lower().split())
+            named = is_marked(token["attributes"], main)
             inner = any(e[0] == "article" for e in open_elements)
             open_elements.append((tag, main, dropped, marked))
             if tag not in MAIN:
@@ -121,15 +130,29 @@ def word_sequences(text: str, host: str, words: int) -> np.ndarray:
     return mixed(found).view(np.int64)
 
 
-def unshared_blocks(text: str, host: str, words: int, shared: list[int]) -> str:
-    """The blocks, one per line, of which no more than half lies in ``shared`` word sequences."""
-    blocks = text.split("\n")
-    sizes = np.array([block.count(" ") + 1 for block in blocks])
+def unshared_text(text: str, host: str, words: int, shared: list[int]) -> str:
+    """The text, one block per line, without the words in ``shared`` sequences.
+
+    A sequence that runs over the end of a block, as in a list of short links, removes only
+    blocks that lie in such sequences as a whole.
+    """
+    blocks = [block.split(" ") for block in text.split("\n")]
+    sizes = np.array([len(block) for block in blocks])
+    starts, total = np.cumsum(sizes) - sizes, int(sizes.sum())
     begins = np.flatnonzero(np.isin(word_sequences(text, host, words), np.array(shared, np.int64)))
-    total = int(sizes.sum())
-    edge = np.bincount(begins, minlength=total + 1) - np.bincount(begins + words, minlength=total + 1)
-    covered = np.add.reduceat(np.cumsum(edge)[:total] > 0, np.cumsum(sizes) - sizes, dtype=np.int64)
-    return "\n".join(b for b, n, size in zip(blocks, covered, sizes, strict=True) if 2 * n <= size)
+    block_of = np.repeat(np.arange(len(blocks)), sizes)
+
+    def covered(begins: np.ndarray) -> np.ndarray:
+        edge = np.bincount(begins, minlength=total + 1) - np.bincount(begins + words, minlength=total + 1)
+        return np.cumsum(edge)[:total] > 0
+
+    gone = covered(begins[block_of[begins] == block_of[begins + words - 1]])
+    gone |= np.logical_and.reduceat(covered(begins), starts)[block_of]
+    left = (
+        " ".join(word for word, cut in zip(block, gone[start : start + len(block)], strict=True) if not cut)
+        for block, start in zip(blocks, starts, strict=True)
+    )
+    return "\n".join(block for block in left if block)
 
 
 def main_text(pages: DataFrame, *, words: int = 8, min_pages: int = 3) -> DataFrame:
@@ -140,31 +163,22 @@ def main_text(pages: DataFrame, *, words: int = 8, min_pages: int = 3) -> DataFr
     of markup only, give an empty text. A null url counts as a host of its own.
     Repeated rows give one result each. Other columns are ignored.
 
-    On pages without an ``article`` or ``main`` element, ``words`` words in a row are
+    On pages without text in an ``article`` or ``main`` element, ``words`` words in a row are
     boilerplate if they stand on ``min_pages`` pages of the host, however many it has.
     Repeated rows count as one page.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    marked = F.col("html").rlike(r"(?i)<(article|main)[\s/>]")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = []
+            texts, marked = [], []
             for html in batch.column("html").to_pylist():
                 blocks = text_blocks(html)
-                some = any(main for _, main in blocks)
-                texts.append("\n".join(text for text, main in blocks if main or not some))
-            yield pa.record_batch(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                ["page_id", "url", "text"],
-            )
-
-    def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = ["\n".join(t for t, _ in text_blocks(html)) for html in batch.column("html").to_pylist()]
+                marked.append(any(main for _, main in blocks))
+                texts.append("\n".join(text for text, main in blocks if main or not marked[-1]))
             yield pa.record_batch(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                ["page_id", "url", "text"],
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(marked, pa.bool_())],
+                ["page_id", "url", "text", "marked"],
             )
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +193,7 @@ def main_text(pages: DataFrame, *, words: int = 8, min_pages: int = 3) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = zip(*(batch.column(c).to_pylist() for c in ("text", "host", "shared")), strict=True)
-            texts = [unshared_blocks(t, host, words, shared) if shared else t for t, host, shared in rows]
+            texts = [unshared_text(t, host, words, shared) if shared else t for t, host, shared in rows]
             yield pa.record_batch(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"],
@@ -187,20 +201,18 @@ def main_text(pages: DataFrame, *, words: int = 8, min_pages: int = 3) -> DataFr
 
     schema = "page_id bigint, url string, text string"
     folder = new_run_dir(pages.sparkSession, "page-blocks")
-    pages.where(~marked).mapInArrow(all_blocks, schema).write.parquet(folder)
+    pages.mapInArrow(extract, f"{schema}, marked boolean").write.parquet(folder)
+    extracted = pages.sparkSession.read.parquet(folder)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
-    unmarked = pages.sparkSession.read.parquet(folder).select(
+    unmarked = extracted.where("not marked").select(
         "page_id", "url", "text", host.alias("host"), F.xxhash64("page_id", "url", "text").alias("page")
     )
     single = unmarked.where("text != ''").select("page", "host", "text").dropDuplicates(["page"])
     found = single.mapInArrow(sequences, "page bigint, sequence bigint")
     common = found.groupBy("sequence").count().where(F.col("count") >= min_pages).select("sequence")
     shared = found.join(common, "sequence").groupBy("page").agg(F.collect_list("sequence").alias("shared"))
-    return (
-        pages.where(marked)
-        .mapInArrow(extract, schema)
-        .unionByName(unmarked.join(shared, "page", "left").mapInArrow(cut, schema))
-    )
+    cleaned = unmarked.join(shared, "page", "left").mapInArrow(cut, schema)
+    return extracted.where("marked").drop("marked").unionByName(cleaned)
 
 
 def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

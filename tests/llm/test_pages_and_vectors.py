@@ -40,6 +40,8 @@ def test_article_text_without_its_surroundings(spark):
         ("<article>one<div id=comments><article>first!</article></div></article>", ["one"]),
         ("<article>one</article><div id=comments><article class='comment'>first!</article></div>", ["one"]),
         ("<aside><article>teaser</article></aside><main>kept</main>", ["kept"]),
+        ("<article><section id='search'>one</section><div id=menu>two</div><div class=menu>x</div></article>", ["one", "two"]),
+        ("<div id='menu'>x</div><main>kept</main>", ["kept"]),
     ],
 )
 def test_only_whole_names_mark_boilerplate(html, text):
@@ -53,6 +55,16 @@ def test_blocks_shared_by_a_host_go_where_markup_says_nothing(spark):
     assert found == {i: f"only page {i} has text number {i * 7} in it" for i in range(5)}
 
 
+def test_only_shared_words_go(spark):
+    """Short texts after a notice, and own words in the notice's block, stay; a shared list of links goes."""
+    notice = "this notice is the same on every single page of the site"
+    links = "".join(f"<li>link {name}</li>" for name in "abcde")
+    script = "<script>document.write('<article >')</script>"
+    rows = [(i, f"http://h/{i}", f"{script}{links}<div>{notice} own{i}</div><p>only here {i}</p>") for i in range(4)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: f"own{i}\nonly here {i}" for i in range(4)}
+
+
 def test_blocks_on_few_pages_of_a_large_host_go(spark):
     notice = "<div>a notice that stands on only three of all these many pages</div>"
     rows = [(i, f"http://h/{i}", f"{notice if i % 3000 == 7 else ''}<p>page {i}") for i in range(9000)]
