@@ -2,9 +2,9 @@
 
 Sequences are placed longest first, each into the open bin that it fills best. If
 none has room, a new bin opens with the capacity that promises the least cost per
-token, judged by the sequences still waiting. At the end each bin shrinks to the
-smallest capacity that holds its contents. Every task packs its own share of the
-sequences, so no more than a few bins per task stay part-empty.
+token, judged by how well the sequences still waiting would fill it. At the end each bin
+shrinks to the smallest capacity that holds its contents. Every task packs its own share
+of the sequences, so no more than a few bins per task stay part-empty.
 """
 
 from __future__ import annotations
@@ -18,9 +18,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.llm.columns import free_name, quoted
+from geoledger.session import new_run_dir
 from geoledger.sources.tables import read_table
 
 CAPACITIES = (2048, 4096, 8192)
+# Sequence length at which attention costs as much as the rest of a model does, in tokens.
+ATTENTION_LENGTH = 24_576
+# A byte that no UTF-8 text holds marks the end of a document.
+END_MARK = b"\xff"
+
+
+class Waiting:
+    """How many sequences of each length are still to be placed."""
+
+    def __init__(self, lengths: np.ndarray, largest: int):
+        self.counts = np.bincount(lengths, minlength=largest + 1).tolist()
+        self.next = list(range(largest + 1))
+
+    def longest(self, room: int) -> int:
+        """The greatest waiting length up to ``room``, or 0."""
+        at = room
+        while at and not self.counts[at]:
+            below = self.next[at]
+            at = below if below < at else at - 1
+        # Emptied lengths stay empty, so later searches from here can skip them.
+        self.next[room] = at
+        return at
+
+    def would_fill(self, room: int) -> int:
+        """Tokens that find place in ``room`` when the longest that fits goes in, again and again."""
+        left, length = room, self.longest(room)
+        while length:
+            left -= length * min(self.counts[length], left // length)
+            length = self.longest(min(left, length - 1))
+        return room - left
 
 
 def pack_lengths(
@@ -28,22 +59,25 @@ def pack_lengths(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin and offset of each sequence, and the capacity of each bin.
 
-    A bin costs its capacity plus ``overhead``, in tokens.
+    A bin costs its capacity plus ``overhead``, in tokens, and for attention a share that
+    grows with the square of its capacity. Sequences of equal length are placed in the order given.
     """
     capacities = tuple(sorted(capacities))
     order = np.argsort(-lengths, kind="stable")
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    waiting = np.append(np.cumsum(lengths[order][::-1])[::-1], 0)
+    waiting = Waiting(lengths, capacities[-1])
     rooms: list[int] = []  # distinct free sizes of open bins, in order
     open_bins: dict[int, list[int]] = {}
     used: list[int] = []
     opened: list[int] = []
 
-    def cost(capacity: int, length: int, rest: int) -> float:
-        return (capacity + overhead) / min(capacity, length + rest)
+    def cost(capacity: int, length: int) -> float:
+        whole = capacity + overhead + capacity * capacity / ATTENTION_LENGTH
+        return whole / (length + waiting.would_fill(capacity - length))
 
-    for place, at in enumerate(order.tolist()):
+    for at in order.tolist():
         length = int(lengths[at])
+        waiting.counts[length] -= 1
         fit = bisect_left(rooms, length)
         if fit < len(rooms):
             room = rooms[fit]
@@ -51,10 +85,7 @@ def pack_lengths(
             if not open_bins[room]:
                 del open_bins[room], rooms[fit]
         else:
-            rest = int(waiting[place + 1])
-            size = min(
-                (c for c in capacities if c >= length), key=lambda c: cost(c, length, rest)
-            )
+            size = min((c for c in capacities if c >= length), key=lambda c: cost(c, length))
             chosen, room = len(used), size
             used.append(0)
             opened.append(size)
@@ -108,6 +139,8 @@ def pack_sequences(
 
         base = TaskContext.get().partitionId() << 33
         for table in share(batches):
+            # A repeated task gets its rows in another order, but packs them alike.
+            table = table.sort_by([(c, "ascending") for c in ("id", "piece", "length")])
             lengths = table.column("length").to_numpy()
             bins, offsets, sizes = pack_lengths(lengths, capacities, overhead)
             table = table.append_column("bin_id", pa.array(bins + base))
@@ -140,6 +173,29 @@ def byte_tokens(text: str = "text") -> Column:
     return F.octet_length(F.col(quoted(text)).cast("string")) + F.lit(1)
 
 
+def training_sequences(docs: DataFrame, placed: DataFrame, *, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+    """The byte tokens of each bin, from documents with distinct ids and their places by :func:`pack_sequences`.
+
+    Returns one row per bin: ``bin_id``, ``bin_capacity``, ``n_tokens``, ``tokens`` (one byte each; 0xFF ends
+    a document), and for each piece in order its id in ``doc_ids`` and its first token in ``starts``.
+    """
+    body = F.concat(F.encode(F.col(quoted(text)).cast("string"), "UTF-8"), F.lit(END_MARK))
+    bodies = docs.select(F.col(quoted(id_column)).alias("id"), body.alias("body")).where("body is not null")
+    places = placed.withColumnRenamed(id_column, "id")
+    piece = F.substring("body", F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    pieces = places.join(bodies, "id").select("bin_id", "bin_capacity", "bin_offset", "id", piece.alias("tokens"))
+    # A bin holds no more tokens than its capacity.
+    bins = pieces.groupBy("bin_id", "bin_capacity").agg(
+        F.sort_array(F.collect_list(F.struct("bin_offset", "id", "tokens"))).alias("pieces"))
+    tokens = F.aggregate("pieces", F.lit(b""), lambda held, p: F.concat(held, p["tokens"]))
+    return bins.select(
+        "bin_id", "bin_capacity", tokens.alias("tokens"), F.col("pieces.id").alias("doc_ids"),
+        F.col("pieces.bin_offset").alias("starts")).withColumn("n_tokens", F.octet_length("tokens").cast("bigint"))
+
+
 def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as byte tokens, packed into sequences of 2,048 to 8,192 tokens."""
-    return pack_sequences(read_table(spark, data_dir, "documents"), byte_tokens())
+    """All documents as byte tokens, packed into training sequences of 2,048 to 8,192 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    folder = new_run_dir(spark, "places")
+    pack_sequences(docs, byte_tokens()).write.parquet(folder)
+    return training_sequences(docs, spark.read.parquet(folder))
