@@ -9,6 +9,7 @@ from geoledger.functions.text import shortest_decimal
 from geoledger.operators.cleanse import admitted_items
 from geoledger.operators.merge import LEDGER_KEY
 from geoledger.operators.positions import ranged, scan_preceding
+from geoledger.session import materialize
 from geoledger.sources.bodies import body_items, unique_bodies
 from geoledger.sources.tables import Tables
 
@@ -34,10 +35,12 @@ def record_revisions(bodies: DataFrame) -> DataFrame:
     Versions follow the arrival order of the items. ``changed`` is null for the first version,
     ``replaced_by`` for the latest.
     """
-    members = F.transform_values(
-        F.try_variant_get("rec", "$", "map<string,variant>"), lambda _, value: comparable(F.to_json(value)))
-    items = admitted_items(body_items(bodies.where(F.col("endpoint") == "records"))).select(
-        *LEDGER_KEY, "body_id", "position", members.alias("members"))
+    # In two steps, since a lambda writes a value as text anew wherever it uses the text.
+    texts = F.transform_values(F.try_variant_get("rec", "$", "map<string,variant>"), lambda _, value: F.to_json(value))
+    members = F.transform_values(texts, lambda _, text: comparable(text))
+    # Stored before it is ranged: range bounds come from a first pass over the rows, which would parse all bodies too.
+    items = materialize(admitted_items(body_items(bodies.where(F.col("endpoint") == "records"))).select(
+        *LEDGER_KEY, "body_id", "position", members.alias("members")))
     order = [F.col("body_id").asc(), F.col("position").asc()]
     items = scan_preceding(ranged(items, LEDGER_KEY, order), LEDGER_KEY, order, [("before", "prev", "members", False)])
     before, now = F.col("before"), F.col("members")

@@ -48,6 +48,21 @@ def test_versions_skip_what_is_sent_again(spark):
     assert found[0][6] == T0 + dt.timedelta(hours=1)
 
 
+def test_bodies_are_parsed_once(spark):
+    # A body and a record made up for the test.
+    text = '{"records": [{"record_type": "photo", "record": {"id": "a", "PROJ_ID": "P", "POINT_ID": "B"}}]}'
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(number):
+        seen.add(1)
+        return text
+
+    bodies = spark.range(5).select(F.col("id").alias("body_id"), F.lit(T0).alias("received_at"), F.lit("records").alias("endpoint"),
+                                   F.lit("tab").alias("device_id"), read.asNondeterministic()("id").alias("body"))
+    assert record_revisions(bodies).count() == 1 and seen.value == 5
+
+
 def ledger_of(spark, rows):
     made = [(kind, i, p, q, T0 + dt.timedelta(hours=hour), json.dumps({"id": i, "PROJ_ID": "P", "POINT_ID": "B", **v}))
             for kind, i, p, q, hour, v in rows]
