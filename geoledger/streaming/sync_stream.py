@@ -34,7 +34,6 @@ def streaming_sync(spark: SparkSession, data_dir: str, work_dir: str, tenant: st
     """
     t = Tables(spark, data_dir)
     tables = synced_tables(spark, data_dir, f"{work_dir}/state")
-    tables.settle()
     reader = spark.readStream.schema(t.sync_bodies.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -42,6 +41,9 @@ def streaming_sync(spark: SparkSession, data_dir: str, work_dir: str, tenant: st
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch_id not in tables.versions:
+            if tables.versions:
+                # The first batch writes what it touches to buckets by itself; later ones need the rest there too.
+                tables.settle()
             apply_bodies(tables, batch_id, batch, t.lookup_entries, tenant, now)
 
     query = (stream.writeStream.foreachBatch(each)

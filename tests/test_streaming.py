@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from geoledger.operators.access import access_state
@@ -36,6 +38,12 @@ def test_streaming_sync_equals_batch_across_late_batches_and_restart(spark, sf00
     assert rows(got, cols) == rows(points.unionByName(records), cols)
 
 
+def test_a_single_batch_writes_each_table_once(spark, sf0001, scratch):
+    streaming_sync(spark, sf0001, scratch)
+    written = [path.name.rsplit("-", 1)[0] for path in Path(f"{scratch}/state/changes").glob("*/job_records-*")]
+    assert written == ["job_records"]
+
+
 def test_streaming_access_state_equals_batch(spark, sf001, scratch):
     events = read_table(spark, sf001, "auth_events")
     src = f"{scratch}/events"
