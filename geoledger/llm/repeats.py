@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -295,6 +295,12 @@ def repeated_starts(
     folder = new_run_dir(rows.sparkSession, "segments")
     rows.mapInArrow(cut, f"id bigint, mark bigint, {place}, key bigint, content bigint").write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
+    # Most anchors stand in one place only, so they go before whole segments are grouped by text.
+    # Their number grows with the corpus, so the keys are merged and never sent to every task.
+    again = found.groupBy("key").count().where("count > 1").select("key").hint("merge")
+    folder = new_run_dir(rows.sparkSession, "segments")
+    found.join(again, "key", "left_semi").write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
 
     texts = found.groupBy("key", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "mark", "first", "last", "anchor")).alias("at")
@@ -376,6 +382,18 @@ def whole_keys(batches: Iterator[pa.RecordBatch], windows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def covered(runs: str, length: int) -> Column:
+    """How many places the windows of ``length`` cover that start in these sorted runs."""
+
+    def add(seen: Column, run: Column) -> Column:
+        end = run["last"] + length
+        new = F.greatest(end - F.greatest(run["first"], seen["end"]), F.lit(0))
+        return F.struct((seen["n"] + new).alias("n"), F.greatest(seen["end"], end).alias("end"))
+
+    none = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end"))
+    return F.coalesce(F.aggregate(runs, none, add, lambda seen: seen["n"]), F.lit(0).cast("bigint"))
+
+
 def without_repeats(
     docs: DataFrame,
     *,
@@ -386,6 +404,8 @@ def without_repeats(
     keep: list[str] | None = None,
     body: str = "kept",
     into: str = "cut",
+    passage_words: int | None = None,
+    passages_into: str = "n_repeated_words",
 ) -> DataFrame:
     """Cut out of each document every byte of a repeated string of ``length`` bytes or words.
 
@@ -396,24 +416,37 @@ def without_repeats(
     ``body`` and, in ``into``, ``n_bytes``, ``n_removed`` and the removed ``spans``
     (start and end byte, as long as possible).
 
+    With ``passage_words``, the column ``passages_into`` counts the words of each document
+    that stand in a passage of at least so many words that repeats likewise. They are
+    only counted: what is cut out depends on ``length`` alone.
+
     Null, empty and short texts lose nothing; a null text has no bytes left. Repeated
-    rows are copies of each other and lose what copies lose. Columns named ``body`` or
-    ``into`` are replaced.
+    rows are copies of each other and lose what copies lose. Columns named ``body``,
+    ``into`` or, if it is counted, ``passages_into`` are replaced.
     """
-    new = {body.lower(), into.lower()}
+    made = [body, into] if passage_words is None else [body, into, passages_into]
+    new = {c.lower() for c in made}
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    number, mark, data = (free_name([*keep, body, into], n) for n in ("id", "mark", "bytes"))
+    number, mark, data = (free_name([*keep, *made], n) for n in ("id", "mark", "bytes"))
     raw = F.coalesce(binary_text(docs, text), F.lit(b""))
     known = F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.lit(0))
     full = docs.select(
         *map(quoted, keep), known.alias(number), F.xxhash64(raw).alias(mark), raw.alias(data)
     )
+    runs, passages = (free_name([*full.columns, *made], n) for n in ("runs", "passages"))
     found = repeated_starts(full, number, mark, data, length=length, in_words=in_words)
-    runs = free_name([*full.columns, body, into], "runs")
+    found = found.withColumn("counted", F.lit(False))
+    if passage_words is not None:
+        others = repeated_starts(full, number, mark, data, length=passage_words, in_words=True)
+        found = found.unionByName(others.withColumn("counted", F.lit(True)))
+    run = F.struct("first", "last")
     spans = (
         found.groupBy("id", "mark")
-        .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias(runs))
-        .select(F.col("id").alias(number), F.col("mark").alias(mark), runs)
+        .agg(
+            F.array_sort(F.collect_set(F.when(~F.col("counted"), run))).alias(runs),
+            F.array_sort(F.collect_set(F.when(F.col("counted"), run))).alias(passages),
+        )
+        .select(F.col("id").alias(number), F.col("mark").alias(mark), runs, passages)
     )
     joined = full.join(spans, [number, mark], "left")
 
@@ -436,19 +469,27 @@ def without_repeats(
         give_memory_back()
         return pa.StructArray.from_arrays([pa.array(rest, pa.binary()), pa.array(cuts, CUT_ARROW)], ["body", "cut"])
 
-    result = free_name([*full.columns, body, into], "result")
-    return joined.select(*map(quoted, keep), remove(data, runs).alias(result)).select(
-        *map(quoted, keep), F.col(f"{result}.body").alias(body), F.col(f"{result}.cut").alias(into)
+    result = free_name([*full.columns, *made], "result")
+    counts = [] if passage_words is None else [covered(passages, passage_words).alias(passages_into)]
+    return joined.select(*map(quoted, keep), remove(data, runs).alias(result), *counts).select(
+        *map(quoted, keep),
+        F.col(f"{result}.body").alias(body),
+        F.col(f"{result}.cut").alias(into),
+        *(quoted(c) for c in made[2:]),
     )
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document keeps when repeated passages of 400 bytes are cut out."""
-    cut = without_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    """What each document keeps when repeated passages of 400 bytes are cut out.
+
+    ``n_repeated_words`` also counts words in repeated passages of over 50 words, which may be shorter.
+    """
+    cut = without_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"], passage_words=51)
     return cut.select(
         "doc_id",
         "cut.n_bytes",
         "cut.n_removed",
         F.size("cut.spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )

@@ -16,7 +16,7 @@ from geoledger.llm.decontaminate import benchmark_overlap, words_of
 from geoledger.llm.language import identify_language, labelled_sample, train
 from geoledger.llm.likelihood import text_likelihood
 from geoledger.llm.packing import pack_sequences
-from geoledger.llm.repeats import without_repeats
+from geoledger.llm.repeats import repeated_passages_job, without_repeats
 from geoledger.llm.shingles import similar_documents
 from geoledger.llm.toxicity import GRAMMAR, score_toxicity
 from geoledger.llm.toxicity import train as train_toxicity
@@ -135,6 +135,21 @@ def test_repeated_passages_in_words(documents, monkeypatch, hot):
     assert len(found) == len(rows)
     assert {r.doc_id: bytes(r.kept).split() for r in found} == want
     assert want[20] == [b"one", "é".encode()] and len(want[22]) == 52
+    counted = without_repeats(documents(rows), passage_words=51).collect()
+    sizes = {i: len(p) for i, p in parts.items()} | {24: 62, 25: 61}
+    assert {r.doc_id: r.n_repeated_words for r in counted} == {i: sizes[i] - len(want[i]) for i in want}
+    plain = without_repeats(documents(rows)).collect()
+    assert sorted((r.doc_id, r.kept, r.cut) for r in counted) == sorted((r.doc_id, r.kept, r.cut) for r in plain)
+
+
+def test_short_passages_of_many_words_are_counted_but_kept(documents, spark, tmp_path):
+    passage = words(random.Random(11), 55)
+    assert len(passage) < 400
+    rows = [(1, f"first {passage}"), (2, f"{passage} second"), (3, "third"), (4, None)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeated_passages_job(spark, str(tmp_path)).collect()}
+    assert {i: r.n_repeated_words for i, r in found.items()} == {1: 55, 2: 55, 3: 0, 4: 0}
+    assert {r.n_removed for r in found.values()} == {0}
 
 
 def test_corpus_loses_short_passages_of_many_words(documents, spark):
